@@ -27,7 +27,7 @@ def parse_crash_date(c: Column) -> Column:
 def parse_day_first_date(c: Column) -> Column:
     """Day-first date with ``-`` or ``/`` as separator; null when invalid."""
     t = F.trim(c)
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in DAY_FIRST_FORMATS])
+    return F.coalesce(*[F.try_to_date(t, f) for f in DAY_FIRST_FORMATS])
 
 
 def ntz_epoch_seconds(ts: Column) -> Column:

@@ -536,3 +536,12 @@ def sparsity_grid(df: DataFrame, variables: Sequence[str], class_col: str, bins:
         "cnt",
         (F.count(F.lit(1)).over(w) / F.lit(float(bins * bins))).alias("coverage"),
     )
+
+
+def value_counts_with_nulls(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
+    """Row count per (column, value), null values counted as their own value."""
+    return (
+        melt(df, cols, name_col=name_col)
+        .groupBy(name_col, "value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
