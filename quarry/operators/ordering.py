@@ -78,3 +78,29 @@ def largest_remainder(counts: dict, fraction: float) -> dict:
     for k in order[: max(extra, 0)]:
         base[k] += 1
     return base
+
+
+def running_totals(df: DataFrame, order_by: Sequence[Column | str], cols: Sequence[str], prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``cols`` in the given (total) order.
+
+    A distributed prefix sum: rows are range-sorted, each sorted partition
+    sums its rows, the per-partition totals (one row per partition) become
+    offsets, and a window inside each partition adds its own running sum.
+    """
+    from pyspark.sql import Window
+
+    numbered = checkpoint(df.orderBy(*order_by).withColumn("_q_mid", F.monotonically_increasing_id()))
+    pid = F.shiftright("_q_mid", 33)
+    sums = numbered.groupBy(pid.alias("pid")).agg(*[F.sum(c).alias(c) for c in cols]).orderBy("pid").collect()
+    acc = {c: 0 for c in cols}
+    pairs = {c: [] for c in cols}
+    for row in sums:
+        for c in cols:
+            pairs[c] += [F.lit(int(row["pid"])), F.lit(acc[c])]
+            acc[c] += row[c] or 0
+    w = Window.partitionBy(pid).orderBy("_q_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = numbered
+    for c in cols:
+        offset = F.element_at(F.create_map(*pairs[c]), pid) if pairs[c] else F.lit(0)
+        out = out.withColumn(f"{prefix}{c}", offset + F.sum(c).over(w))
+    return out.drop("_q_mid")

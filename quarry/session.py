@@ -50,3 +50,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the scratch folder."""
     base = scratch_dir(spark).rstrip("/")
     return f"{base}/quarry-output/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Serialise the functions of ``module`` by value when Spark sends them to
+    Python workers, so executors need no installed copy of this package."""
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
