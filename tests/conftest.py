@@ -63,7 +63,7 @@ def _norm(v, digits):
     try:
         import pandas as pd
 
-        if v is pd.NaT:
+        if v is pd.NaT or v is pd.NA:
             return None
     except Exception:
         pass
@@ -91,15 +91,32 @@ def rows_of(pdf, columns, digits):
     return out
 
 
-def assert_same_rows(spark_df, duck_pdf, digits: int = 6):
-    """Order-insensitive comparison of a Spark result and a DuckDB result."""
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-6, abs_tol=1e-7)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-6, abs_tol=1e-7)
+    return a == b
+
+
+def assert_same_rows(spark_df, duck_pdf, digits: int = 4):
+    """Order-insensitive comparison of a Spark result and a DuckDB result.
+
+    Rows are sorted by their values rounded to ``digits`` decimals, then
+    compared with a relative tolerance on floating-point cells.
+    """
     cols = list(spark_df.columns)
     assert list(duck_pdf.columns) == cols, (list(duck_pdf.columns), cols)
-    got = rows_of(spark_df.toPandas(), cols, digits)
-    want = rows_of(duck_pdf, cols, digits)
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    got = rows_of(spark_df.toPandas(), cols, 12)
+    want = rows_of(duck_pdf, cols, 12)
+
+    def key(r):
+        return tuple((x is None, str(round(x, digits) + 0.0) if isinstance(x, float) else str(x)) for x in r)
+
     got.sort(key=key)
     want.sort(key=key)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
