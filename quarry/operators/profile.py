@@ -62,58 +62,62 @@ def variable_types(df: DataFrame, table_name: str) -> DataFrame:
 
     Exactly two distinct non-null values make a column binary; otherwise a
     column whose values all parse as numbers is numeric, one whose values all
-    parse as dates is a date, and the rest are symbolic.  ``count_distinct``
-    over dozens of columns would replicate every row once per column, so the
-    two-value test is min/max in one pass and "any third value" in a second.
+    parse as dates is a date, and the rest are symbolic.  Columns are melted
+    into (column, value) rows; one grouped aggregate gives min, max and the
+    parse failures, and a second pass -- the melted rows joined to that small
+    per-column table -- counts values other than the min and max, which is
+    zero exactly when a column has two distinct values.  No per-column
+    distinct counts, which would replicate the table once per column.
     """
-    cols = df.columns
-    first = []
-    for c in cols:
-        v = _value(df, c)
-        is_text = isinstance(df.schema[c].dataType, StringType)
-        first += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), F.count(v).alias(f"{c}__n")]
-        if is_text:
-            t = F.trim(v)
-            parsed_date = F.coalesce(*[F.try_to_timestamp(t, F.lit(fm)) for fm in DATE_FORMATS])
-            first += [
-                F.count_if(v.isNotNull() & t.try_cast("double").isNull()).alias(f"{c}__nonnum"),
-                F.count_if(v.isNotNull() & parsed_date.isNull()).alias(f"{c}__nondate"),
-            ]
-    stats = df.agg(*first).collect()[0].asDict()
-    second = []
-    for c in cols:
-        lo, hi = stats[f"{c}__min"], stats[f"{c}__max"]
-        if stats[f"{c}__n"] and lo != hi:
-            v = _value(df, c)
-            second.append(F.count_if(v.isNotNull() & (v != F.lit(lo)) & (v != F.lit(hi))).alias(c))
-        else:
-            second.append(F.lit(None).cast("long").alias(c))
-    counted = df.agg(*second)
-    structs = []
-    for c in cols:
-        n = stats[f"{c}__n"]
-        two = F.lit(bool(n) and stats[f"{c}__min"] != stats[f"{c}__max"]) & (F.col(c) == 0)
-        if not n:
-            other = F.lit("numeric")
-        elif isinstance(df.schema[c].dataType, StringType):
-            other = F.lit(
-                "numeric"
-                if stats[f"{c}__nonnum"] == 0
-                else ("date" if stats[f"{c}__nondate"] == 0 else "symbolic")
-            )
-        else:
-            other = F.lit("numeric")
-        kind = F.when(F.coalesce(two, F.lit(False)), F.lit("binary")).otherwise(other)
-        structs.append(
-            F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), kind.alias("semantic_type"))
+    text_cols = [c for c in df.columns if isinstance(df.schema[c].dataType, StringType)]
+    num_cols = [c for c in df.columns if c not in text_cols]
+    parts = []
+    if text_cols:
+        t = melt(df, text_cols).where(F.col("value").isNotNull())
+        trimmed = F.trim(F.col("value"))
+        # Parse only text shaped like a date: failed parses are costly, and
+        # anything without digit groups split by - or / cannot be a date.
+        shaped = trimmed.rlike(r"^[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}")
+        parsed = F.when(shaped, F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fm)) for fm in DATE_FORMATS]))
+        stats = t.groupBy("column_name").agg(
+            F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"),
+            F.count_if(trimmed.try_cast("double").isNull()).alias("nonnum"), F.count_if(parsed.isNull()).alias("nondate"),
         )
-    return counted.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+        third = t.join(stats.select("column_name", "lo", "hi"), "column_name").where(
+            (F.col("value") != F.col("lo")) & (F.col("value") != F.col("hi"))
+        ).groupBy("column_name").agg(F.count(F.lit(1)).alias("others"))
+        parts.append(stats.join(third, "column_name", "left").select(
+            "column_name", (F.col("lo") != F.col("hi")).alias("two_ends"), "n", "nonnum", "nondate", F.coalesce("others", F.lit(0)).alias("others")
+        ))
+    if num_cols:
+        v = numeric_long(df, num_cols).where(F.col("value").isNotNull())
+        stats = v.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"))
+        third = v.join(stats.select("column_name", "lo", "hi"), "column_name").where(
+            (F.col("value") != F.col("lo")) & (F.col("value") != F.col("hi"))
+        ).groupBy("column_name").agg(F.count(F.lit(1)).alias("others"))
+        parts.append(stats.join(third, "column_name", "left").select(
+            "column_name", (F.col("lo") != F.col("hi")).alias("two_ends"), "n",
+            F.lit(0).cast("long").alias("nonnum"), F.lit(0).cast("long").alias("nondate"), F.coalesce("others", F.lit(0)).alias("others"),
+        ))
+    facts = union_all(parts)
+    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    kind = (
+        F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("numeric"))
+        .when(F.col("two_ends") & (F.col("others") == 0), F.lit("binary"))
+        .when(F.col("nonnum") == 0, F.lit("numeric"))
+        .when(F.col("nondate") == 0, F.lit("date"))
+        .otherwise(F.lit("symbolic"))
+    )
+    return every.join(facts, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", kind.alias("semantic_type")
+    )
 
 
 def missing_values(df: DataFrame, table_name: str, token: str = "UNKNOWN") -> DataFrame:
     """Missing cells per column (null, NaN, or the marker token after trimming,
-    any case); columns without any are left out."""
-    exprs = []
+    any case); columns without any are left out.  One flag per cell is melted
+    and summed per column."""
+    flags = []
     for c in df.columns:
         dtype = df.schema[c].dataType
         cond = F.col(c).isNull()
@@ -121,75 +125,71 @@ def missing_values(df: DataFrame, table_name: str, token: str = "UNKNOWN") -> Da
             cond = cond | F.isnan(F.col(c).cast("double"))
         elif isinstance(dtype, StringType):
             cond = cond | (F.upper(F.trim(F.col(c))) == F.lit(token.upper()))
-        exprs.append(F.count_if(cond).alias(c))
-    wide = df.agg(*exprs)
-    structs = [
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("missing"))
-        for c in df.columns
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*").where(F.col("missing") > 0)
+        flags.append(F.struct(F.lit(c).alias("column_name"), cond.cast("long").alias("m")))
+    return (
+        df.select(F.explode(F.array(*flags)).alias("p"))
+        .groupBy(F.col("p.column_name").alias("column_name"))
+        .agg(F.sum("p.m").alias("missing"))
+        .where(F.col("missing") > 0)
+        .select(F.lit(table_name).alias("table_name"), "column_name", "missing")
+    )
+
+
+def numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, value) rows of numeric columns as doubles, NaN read as null."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), _value(df, c).alias("value")) for c in cols])
+    ).alias("p")
+    return df.select(pairs).select("p.column_name", "p.value")
 
 
 def summary_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max
-    per numeric column, over non-null, non-NaN values."""
+    per numeric column, over non-null, non-NaN values.
+
+    The columns are melted into (column, value) rows and aggregated per
+    column, so the aggregate stays the same size however wide the table is.
+    """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    exprs = []
-    for c in cols:
-        v = _value(df, c)
-        exprs += [
-            F.count(v).alias(f"{c}__cnt"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, F.lit(QUARTILES)).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*exprs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__cnt").alias("cnt"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in cols
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    stats = numeric_long(df, cols).groupBy("column_name").agg(
+        F.count("value").alias("cnt"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.percentile("value", F.lit(QUARTILES)).alias("_q"),
+        F.max("value").alias("max"),
+    )
+    return stats.select(
+        "column_name", "cnt", "mean", "std", "min",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max",
+    )
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
     """count, mean, sample and population std, min, max and quartiles of each
-    column, computed in one aggregate and returned to the driver (a few
-    numbers per column)."""
-    exprs = []
-    for c in cols:
-        v = _value(df, c)
-        exprs += [
-            F.count(v).alias(f"{c}__n"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.stddev_pop(v).alias(f"{c}__pstd"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-            F.percentile(v, F.lit(QUARTILES)).alias(f"{c}__q"),
-        ]
-    row = df.agg(*exprs).collect()[0].asDict()
+    column from one grouped aggregate over the melted columns; a few numbers
+    per column reach the driver."""
+    rows = numeric_long(df, cols).groupBy("column_name").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.stddev_pop("value").alias("pstd"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.percentile("value", F.lit(QUARTILES)).alias("q"),
+    ).collect()
+    found = {r["column_name"]: r for r in rows}
     out = {}
     for c in cols:
-        q = row[f"{c}__q"] or [None, None, None]
+        r = found.get(c)
+        q = (r["q"] if r is not None else None) or [None, None, None]
         out[c] = {
-            "n": row[f"{c}__n"],
-            "mean": row[f"{c}__mean"],
-            "std": row[f"{c}__std"],
-            "pstd": row[f"{c}__pstd"],
-            "min": row[f"{c}__min"],
-            "max": row[f"{c}__max"],
+            "n": r["n"] if r is not None else 0,
+            "mean": r["mean"] if r is not None else None,
+            "std": r["std"] if r is not None else None,
+            "pstd": r["pstd"] if r is not None else None,
+            "min": r["min"] if r is not None else None,
+            "max": r["max"] if r is not None else None,
             "q1": q[0],
             "median": q[1],
             "q3": q[2],

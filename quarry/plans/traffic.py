@@ -194,21 +194,25 @@ def preparation_candidates(s: DataFrame) -> DataFrame:
     base = records.unionByName(hours)
     w = Window.partitionBy(KEY, "agg").orderBy("_o")
     n = F.row_number().over(w)
-    smooth = base.select(
+    windows = base.select(
+        KEY, "agg", "_o", "v",
+        F.when(n >= 10, F.avg("v").over(w.rowsBetween(-9, 0))).alias("s10"),
+        F.when(n >= 15, F.avg("v").over(w.rowsBetween(-14, 0))).alias("s15"),
+    )
+    smooth = windows.select(
         KEY, "agg", "_o", F.explode(F.array(
-            F.struct(F.lit("10").alias("smooth"), F.when(n >= 10, F.avg("v").over(w.rowsBetween(-9, 0))).alias("v")),
-            F.struct(F.lit("15").alias("smooth"), F.when(n >= 15, F.avg("v").over(w.rowsBetween(-14, 0))).alias("v")),
+            F.struct(F.lit("10").alias("smooth"), F.col("s10").alias("v")),
+            F.struct(F.lit("15").alias("smooth"), F.col("s15").alias("v")),
             F.struct(F.lit("none").alias("smooth"), F.col("v").alias("v")),
         )).alias("s")
     ).select(KEY, "agg", "_o", "s.smooth", "s.v").where(F.col("v").isNotNull())
     w2 = Window.partitionBy(KEY, "agg", "smooth").orderBy("_o")
-    d1 = F.col("v") - F.lag("v", 1).over(w2)
-    d2 = F.col("v") - 2 * F.lag("v", 1).over(w2) + F.lag("v", 2).over(w2)
-    diffed = smooth.select(
+    lagged = smooth.select(KEY, "agg", "smooth", "_o", "v", F.lag("v", 1).over(w2).alias("l1"), F.lag("v", 2).over(w2).alias("l2"))
+    diffed = lagged.select(
         KEY, "agg", "smooth", "_o", F.explode(F.array(
             F.struct(F.lit(0).alias("diff"), F.col("v").alias("v")),
-            F.struct(F.lit(1).alias("diff"), d1.alias("v")),
-            F.struct(F.lit(2).alias("diff"), d2.alias("v")),
+            F.struct(F.lit(1).alias("diff"), (F.col("v") - F.col("l1")).alias("v")),
+            F.struct(F.lit(2).alias("diff"), (F.col("v") - 2 * F.col("l1") + F.col("l2")).alias("v")),
         )).alias("d")
     ).select(KEY, "agg", "smooth", "_o", "d.diff", "d.v").where(F.col("v").isNotNull())
     name = F.concat(F.col("agg"), F.lit("|smooth="), F.col("smooth"), F.lit("|diff="), F.col("diff").cast("string"))
