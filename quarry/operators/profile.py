@@ -403,7 +403,7 @@ def candidate_targets(df: DataFrame, table_name: str, low: int = 2, high: int =
     column is reported with its exact count.
     """
     cols = df.columns
-    approx = df.agg(*[F.approx_count_distinct(F.col(c), 0.02).alias(c) for c in cols]).collect()[0].asDict()
+    approx = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).collect()[0].asDict()
     near = [c for c in cols if approx[c] <= high * 2 + 10]
     exact = {}
     if near:
@@ -430,7 +430,7 @@ def candidate_targets(df: DataFrame, table_name: str, low: int = 2, high: int =
     )
 
 
-def fit_distributions(df: DataFrame, cols: Sequence[str], grid: int = 48, rounds: int = 4) -> DataFrame:
+def fit_distributions(df: DataFrame, cols: Sequence[str], grid: int = 24, rounds: int = 4) -> DataFrame:
     """Maximum-likelihood normal, exponential and three-parameter log-normal fits.
 
     Normal and exponential are closed forms of one aggregate.  For the
