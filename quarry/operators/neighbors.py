@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 METRICS = ("manhattan", "euclidean", "chebyshev")
 BLOCK_ROWS = 20000
+TIE_DIGITS = 9
 CHUNK_CELLS = 2_000_000
 
 
@@ -59,7 +60,8 @@ def _top_k(dist: np.ndarray, ids: np.ndarray, k: int):
         if valid.sum() == 0:
             out.append(np.array([], dtype=int))
             continue
-        vals = np.where(valid, row, np.inf)
+        # Distances equal up to rounding error tie, and ties go to the smaller id.
+        vals = np.where(valid, np.round(row, TIE_DIGITS), np.inf)
         if kk < n:
             cut = np.partition(vals, kk - 1)[kk - 1]
             cand = np.nonzero(vals <= cut)[0]
@@ -131,10 +133,9 @@ def nearest_neighbors(
     cands = q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(
         _block_search(features, k, metric, exclude_self), schema
     )
+    w = Window.partitionBy("q_id").orderBy(F.round("distance", TIE_DIGITS), "r_id")
     if nb_r == 1:
-        w = Window.partitionBy("q_id").orderBy("distance", "r_id")
         return cands.withColumn("rank", F.row_number().over(w).cast("int"))
-    w = Window.partitionBy("q_id").orderBy("distance", "r_id")
     return cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 

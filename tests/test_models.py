@@ -55,7 +55,7 @@ def test_nearest_neighbors_brute_force(spark):
         for q in rows[50:]:
             d = np.abs(rx - np.array(q[1:4]))
             dist = {"manhattan": d.sum(1), "euclidean": np.sqrt((d * d).sum(1)), "chebyshev": d.max(1)}[metric]
-            want = [ids[i] for i in sorted(range(50), key=lambda i: (dist[i], ids[i]))[:7]]
+            want = [ids[i] for i in sorted(range(50), key=lambda i: (round(float(dist[i]), 9), ids[i]))[:7]]
             assert [rid for _, rid in sorted(got[q[0]])] == want
 
 
