@@ -99,21 +99,25 @@ def estimate_prior(good_scores: np.ndarray, all_scores: np.ndarray) -> float:
     cuts = np.quantile(good_scores, np.linspace(0, 0.9, 91))
     good = 1 - np.searchsorted(np.sort(good_scores), cuts) / len(good_scores)
     both = 1 - np.searchsorted(np.sort(all_scores), cuts) / len(all_scores)
-    margin = np.sqrt(1 / len(good_scores)) + np.sqrt(1 / len(all_scores))
+    margin = 2 * (np.sqrt(1 / len(good_scores)) + np.sqrt(1 / len(all_scores)))
     best = int(np.argmin((both + margin) / good))
     return float(np.clip(both[best] / good[best], 0.05, 0.98))
 
 
 def train(good: np.ndarray, unlabelled: np.ndarray, steps: int = 600, ridge: float = 1e-3) -> QualityModel:
     """Fit on feature rows of trusted good and of unlabelled documents."""
+    draw = np.random.default_rng(0)
+    good, unlabelled = draw.permutation(good), draw.permutation(unlabelled)
     mean, scale = good.mean(axis=0), np.maximum(good.std(axis=0), 0.05)
     p, u = (np.column_stack([np.ones(len(x)), np.clip((x - mean) / scale, -8, 8)]) for x in (good, unlabelled))
 
-    def separate(w):  # good against unlabelled, both weighted alike
-        return (_sigmoid(u @ w) @ u) / len(u) - (_sigmoid(-(p @ w)) @ p) / len(p) + ridge * w
+    def bound(learn: int) -> float:
+        """Separate good from unlabelled on one half, both weighted alike; compare tails on the other."""
+        a, b = p[learn::2], u[learn::2]
+        first = _descend(p.shape[1], lambda w: (_sigmoid(b @ w) @ b) / len(b) - (_sigmoid(-(a @ w)) @ a) / len(a) + ridge * w, steps // 2)
+        return estimate_prior(p[1 - learn :: 2] @ first, u[1 - learn :: 2] @ first)
 
-    first = _descend(p.shape[1], separate, steps // 2)
-    prior = estimate_prior(p @ first, u @ first)
+    prior = (bound(0) + bound(1)) / 2 if min(len(p), len(u)) > 1 else 0.5
 
     def risk_gradient(w):
         good_p, good_u = _sigmoid(p @ w), _sigmoid(u @ w)
