@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,7 +13,12 @@ from quarry.session import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
+#: Byte-level vocabularies write each byte as one character: printable Latin-1 stands for itself, the rest is numbered from U+0100 on.
+PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+SPACE_SIGN = chr(BYTE_SIGNS[32])
+MARKS = ".,;:!?#*$%&|"
 #: White space after a space, or a space at the end: such runs are split by what surrounds them.
 RUNS = re.compile(r" \s| $")
 
@@ -30,23 +36,31 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word[:-1]] + self.sign(word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else self.encoded(" " + word)
+        core = word.rstrip(MARKS)
+        if core != word and core.isalpha():  # marks after a word are a unit of their own
+            ids = self[core] + self.marks(word[len(core) :])
+        elif word.isalpha():  # one unit for the model, so the steps before it can be left out
+            signs = SPACE_SIGN + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = array(self.dtype.char, [t.id for t in self.model.tokenize(signs)]).tobytes()
+        else:
+            ids = self.encoded(" " + word)
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def sign(self, mark: str) -> bytes:
-        """Ids of a mark that directly follows a word (kept under a key that no word has)."""
-        if (key := mark + " ") not in self:
-            self[key] = self.encoded(mark)
+    def marks(self, run: str) -> bytes:
+        """Ids of marks that directly follow a word (kept under a key that no word has)."""
+        if (key := run + " ") not in self:
+            self[key] = self.encoded(run)
         return self[key]
 
     def ids(self, text: str | None) -> np.ndarray:
