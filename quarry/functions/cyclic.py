@@ -26,7 +26,7 @@ def period_angle(x: Column, period: int, one_based: bool = True) -> Column:
 
 def clock_minutes(v: Column) -> Column:
     """Minutes in the day of an HHMM clock number; null when not a valid time."""
-    i = v.cast("long")
+    i = v.try_cast("long")
     hour = F.floor(i / 100)
     minute = F.pmod(i, F.lit(100))
     ok = (i >= 0) & (hour <= 23) & (minute <= 59)
@@ -43,8 +43,3 @@ def clock_terms(v: Column, name: str, digits: int = 6) -> list[Column]:
 
 
 BLOCK_PATTERN = r"^[0-9]{4}-[0-9]{4}$"
-
-
-def block_start(text: Column) -> Column:
-    """Start time (HHMM as a number) of a well-formed ``HHMM-HHMM`` block, else null."""
-    return F.when(text.rlike(BLOCK_PATTERN), F.substring(text, 1, 4).cast("int"))

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 _MANTISSA = float(1 << 53)
 
 
+def row_hash(*cols: Column) -> Column:
+    """64-bit hash of a row in which nulls count: the plain hash skips them, so
+    that (5, null) and (null, 5) would be the same."""
+    empty = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return F.xxhash64(*cols, empty)
+
+
 def seeded_hash(seed: int, *cols: Column) -> Column:
     """64-bit hash of the seed and the given columns."""
     return F.xxhash64(F.lit(int(seed)), *cols)

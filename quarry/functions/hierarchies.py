@@ -68,7 +68,8 @@ def rush_class(hour: Column) -> Column:
 
 def right_closed_bin(x: Column, edges: Sequence[float]) -> Column:
     """Index of the first edge that ``x`` does not exceed; beyond the last edge
-    the last bin (``len(edges)``).  Null stays null."""
+    the last bin (``len(edges)``).  Null and NaN give null."""
+    x = F.when(~F.isnan(x.cast("double")), x)
     expr = None
     for i, edge in enumerate(edges):
         expr = F.when(x <= edge, i) if expr is None else expr.when(x <= edge, i)

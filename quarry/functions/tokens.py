@@ -18,9 +18,18 @@ def normalise_text(c: Column) -> Column:
     return F.lower(F.translate(F.trim(c), ACCENTED, UNACCENTED))
 
 
+#: Decimal notation; a cast alone would also take type suffixes such as in ``1d``.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number_or_null(c: Column) -> Column:
+    """Text in decimal notation as a double, else null."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def finite_number(c: Column) -> Column:
     """Text parsed as a finite double; null for anything else (NaN, inf, words)."""
-    v = c.try_cast("double")
+    v = number_or_null(c)
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
@@ -42,9 +51,4 @@ def binary_flag(c: Column) -> Column:
 
 def coerce_number(c: Column) -> Column:
     """Text (after trimming) that is a number becomes a double, else null."""
-    return F.trim(c.cast("string")).try_cast("double")
-
-
-def is_missing_marker(c: Column, token: str = "UNKNOWN") -> Column:
-    """True when the text equals ``token`` after trimming, ignoring case."""
-    return F.upper(F.trim(c)) == F.lit(token.upper())
+    return number_or_null(F.trim(c.cast("string")))

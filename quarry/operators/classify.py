@@ -118,7 +118,9 @@ class MultinomialNB:
             for c, lp in zip(self.features, self.stats[k]["logp"]):
                 expr = expr + F.col(c) * F.lit(lp)
             jll[k] = expr
-        return df.withColumn("prediction", _argmax(jll, self.classes).cast("int"))
+        negative = F.least(*[F.col(c) for c in self.features]) < 0
+        failed = F.raise_error(F.lit("multinomial naive Bayes needs non-negative features")).cast("int")
+        return df.withColumn("prediction", F.when(negative, failed).otherwise(_argmax(jll, self.classes).cast("int")))
 
 
 class BernoulliNB:

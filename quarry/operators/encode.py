@@ -16,7 +16,8 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.cyclic import TWO_PI, clock_terms
+from quarry.functions.cyclic import BLOCK_PATTERN, TWO_PI, clock_terms
+from quarry.operators.ordering import global_rank
 
 
 def ordinal(c: Column, mapping: Mapping[str, int], normalise: bool = True) -> Column:
@@ -67,23 +68,9 @@ def label_encode(df: DataFrame, model: PipelineModel, cols: Sequence[str], outpu
     return df
 
 
-def one_hot_categories(train: DataFrame, col: str, limit: int = 10000) -> list[str]:
-    """Distinct non-null values of ``col`` in training rows, sorted.  Fails when
-    there are more than ``limit``: one column per value would not be a sane
-    output, and vector encoders are the tool for that case."""
-    values = train.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} categories")
-    return sorted(r[0] for r in values)
-
-
-def one_hot(df: DataFrame, col: str, categories: Sequence[str], prefix: str | None = None) -> DataFrame:
-    """Boolean ``<col>_<value>`` per fitted category; null or unseen values give
-    all false."""
-    prefix = prefix or col
-    return df.select(
-        "*", *[F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(f"{prefix}_{v}") for v in categories]
-    )
+def one_hot_categories(train: DataFrame, col: str) -> list[str]:
+    """Distinct non-null values of ``col`` in training rows, sorted."""
+    return sorted(r[0] for r in train.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def target_shares(train: DataFrame, col: str, positive: Column, digits: int = 2) -> DataFrame:
@@ -118,32 +105,13 @@ def clock_encode(df: DataFrame, cols: Sequence[str], digits: int = 6) -> list[Co
     return [x for c in cols for x in clock_terms(F.col(c), c, digits)]
 
 
-def time_block_dictionary(df: DataFrame, cols: Sequence[str], limit: int = 100000) -> dict[str, int]:
-    """Fit the time-block dictionary: well-formed ``HHMM-HHMM`` blocks ranked by
-    start time (then text), malformed text after them in string order.
-
-    The distinct texts are found by Spark; the dictionary itself (one entry per
-    distinct text, bounded by ``limit``) is model state on the driver.
-    """
-    rows = (
-        df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("block"))
-        .where(F.col("block").isNotNull())
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError("too many distinct time-block texts for a dictionary")
-    import re
-
-    pattern = re.compile(r"^[0-9]{4}-[0-9]{4}$")
-
-    def key(text: str):
-        ok = bool(pattern.match(text))
-        return (0, int(text[:4]), text) if ok else (1, 0, text)
-
-    ordered = sorted((r["block"] for r in rows), key=key)
-    return {text: i for i, text in enumerate(ordered)}
+def time_block_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every distinct block text of ``cols`` with its rank, from 0: well-formed
+    ``HHMM-HHMM`` blocks by start time (then text), malformed text after them
+    in string order."""
+    texts = df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("block")).where(F.col("block").isNotNull()).distinct()
+    start = F.when(F.col("block").rlike(BLOCK_PATTERN), F.substring("block", 1, 4).cast("int"))
+    return global_rank(texts, [start.asc_nulls_last(), F.col("block")], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def dictionary_lookup(c: Column, dictionary: Mapping[str, int]) -> Column:

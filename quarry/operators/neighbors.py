@@ -7,6 +7,9 @@ bounded chunks and keeps only the k best references per query (ties broken
 by reference id).  A final window per query merges the per-block candidates
 (k per reference block).  Memory per task is bounded by the block size, and
 no pair of rows is ever emitted as a row.
+
+Only distinct feature vectors are compared, with the k smallest ids of each,
+so features with few values cost no more on a larger table.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint
+
 METRICS = ("manhattan", "euclidean", "chebyshev")
 BLOCK_ROWS = 20000
 TIE_DIGITS = 9
@@ -116,6 +121,30 @@ def nearest_neighbors(
     over shared present coordinates, for imputation).  Ties go to the smaller
     reference id.  ``exclude_self`` skips a reference with the query's id.
     """
+    ref = _nearest_copies(ref, ref_id, features, k + exclude_self)
+    if not exclude_self and metric != "nan_euclidean":
+        # equal queries have equal neighbours: search each distinct vector once
+        named = checkpoint(query.select(F.col(query_id).alias("_q_own"), *[F.col(c).cast("double").alias(c) for c in features]))
+        distinct = named.groupBy(*features).agg(F.min("_q_own").alias(query_id))
+        found = _search(checkpoint(distinct), ref, query_id, ref_id, features, k, metric, False, block_rows)
+        owners = named.join(distinct.withColumnRenamed(query_id, "q_id"), list(features)).select("_q_own", "q_id")
+        return owners.join(found, "q_id").select(F.col("_q_own").alias("q_id"), "r_id", "distance", "rank")
+    return _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows)
+
+
+def _nearest_copies(ref: DataFrame, ref_id: str, features: Sequence[str], k: int) -> DataFrame:
+    """Of rows with equal features, the ``k`` with the smallest ids: the others
+    can't be among the k nearest of any query.  A hot vector is thinned in 64
+    parts first."""
+    part = F.pmod(F.xxhash64(ref_id), F.lit(64))
+    rows = ref.select(ref_id, *features)
+    for keys in ([*features, part], list(features)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(ref_id))
+        rows = rows.withColumn("_q_place", place).where(F.col("_q_place") <= k).drop("_q_place")
+    return checkpoint(rows)
+
+
+def _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows) -> DataFrame:
     n_q, n_r = query.count(), ref.count()
     parallel = query.sparkSession.sparkContext.defaultParallelism
     nb_q = max(1, min(math.ceil(n_q / 500), max(math.ceil(n_q / block_rows), parallel)))

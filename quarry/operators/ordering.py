@@ -13,7 +13,9 @@ rows come from the same sort.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,37 +46,21 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], name: str = "ra
     return numbered.withColumn(name, position.cast("long")).drop("_q_mid")
 
 
-def rank_within(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[Column | str],
-    name: str = "rank",
-) -> DataFrame:
-    """Add a 0-based position ``name`` inside each group of ``group_by``.
-
-    One global sort by (group, order); each group's start is the smallest
-    global position in it, found by an aggregate over the groups.
-    """
-    ranked = global_rank(df, [*group_by, *order_by], "_q_global")
-    starts = ranked.groupBy(*group_by).agg(F.min("_q_global").alias("_q_start"))
-    return (
-        ranked.join(starts, on=[ranked[g].eqNullSafe(starts[g]) for g in group_by], how="inner")
-        .select(*[ranked[c] for c in ranked.columns], "_q_start")
-        .withColumn(name, F.col("_q_global") - F.col("_q_start"))
-        .drop("_q_global", "_q_start")
-    )
+def share_floor(fraction: float, n: int, half_up: bool = False) -> int:
+    """Whole part of ``fraction * n`` (or its nearest whole number), computed
+    without rounding errors: 0.7 of 90 is 63."""
+    exact = Fraction(str(fraction)) * n
+    return math.floor(exact + Fraction(1, 2)) if half_up else math.floor(exact)
 
 
 def largest_remainder(counts: dict, fraction: float) -> dict:
     """Per-class quotas: floor(fraction * n_c) plus one for the classes with the
     largest remainders until the total is round(fraction * n) (half up)."""
-    import math
-
     total = sum(counts.values())
-    target = int(math.floor(fraction * total + 0.5))
-    base = {k: int(math.floor(fraction * v)) for k, v in counts.items()}
+    target = share_floor(fraction, total, half_up=True)
+    base = {k: share_floor(fraction, v) for k, v in counts.items()}
     extra = target - sum(base.values())
-    order = sorted(counts, key=lambda k: (-(fraction * counts[k] - base[k]), str(k)))
+    order = sorted(counts, key=lambda k: (-(Fraction(str(fraction)) * counts[k] - base[k]), str(k)))
     for k in order[: max(extra, 0)]:
         base[k] += 1
     return base

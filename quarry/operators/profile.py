@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from quarry.functions.tokens import NUMBER
 from quarry.operators.reshape import melt
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy hh:mm:ss a")
@@ -62,61 +63,43 @@ def variable_types(df: DataFrame, table_name: str) -> DataFrame:
 
     Exactly two distinct non-null values make a column binary; otherwise a
     column whose values all parse as numbers is numeric, one whose values all
-    parse as dates is a date, and the rest are symbolic.  Columns are melted
-    into (column, value) rows; one grouped aggregate gives min, max and the
-    parse failures, and a second pass -- the melted rows joined to that small
-    per-column table -- counts values other than the min and max, which is
-    zero exactly when a column has two distinct values.  No per-column
-    distinct counts, which would replicate the table once per column.
+    parse as dates is a date, and the rest are symbolic.
+
+    Two aggregates over the wide rows decide: the first has the smallest and
+    largest value of each column and the values that don't parse, the second
+    counts values other than those two, which is zero exactly when a column
+    has at most two distinct values.
     """
-    text_cols = [c for c in df.columns if isinstance(df.schema[c].dataType, StringType)]
-    num_cols = [c for c in df.columns if c not in text_cols]
-    parts = []
-    if text_cols:
-        t = melt(df, text_cols).where(F.col("value").isNotNull())
-        trimmed = F.trim(F.col("value"))
-        # Parse only text shaped like a date: failed parses are costly, and
-        # anything without digit groups split by - or / cannot be a date.
-        shaped = trimmed.rlike(r"^[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}")
-        parsed = F.when(shaped, F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fm)) for fm in DATE_FORMATS]))
-        stats = t.groupBy("column_name").agg(
-            F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"),
-            F.count_if(trimmed.try_cast("double").isNull()).alias("nonnum"), F.count_if(parsed.isNull()).alias("nondate"),
-        )
-        third = t.join(stats.select("column_name", "lo", "hi"), "column_name").where(
-            (F.col("value") != F.col("lo")) & (F.col("value") != F.col("hi"))
-        ).groupBy("column_name").agg(F.count(F.lit(1)).alias("others"))
-        parts.append(stats.join(third, "column_name", "left").select(
-            "column_name", (F.col("lo") != F.col("hi")).alias("two_ends"), "n", "nonnum", "nondate", F.coalesce("others", F.lit(0)).alias("others")
-        ))
-    if num_cols:
-        v = numeric_long(df, num_cols).where(F.col("value").isNotNull())
-        stats = v.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"))
-        third = v.join(stats.select("column_name", "lo", "hi"), "column_name").where(
-            (F.col("value") != F.col("lo")) & (F.col("value") != F.col("hi"))
-        ).groupBy("column_name").agg(F.count(F.lit(1)).alias("others"))
-        parts.append(stats.join(third, "column_name", "left").select(
-            "column_name", (F.col("lo") != F.col("hi")).alias("two_ends"), "n",
-            F.lit(0).cast("long").alias("nonnum"), F.lit(0).cast("long").alias("nondate"), F.coalesce("others", F.lit(0)).alias("others"),
-        ))
-    facts = union_all(parts)
-    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    kind = (
-        F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("numeric"))
-        .when(F.col("two_ends") & (F.col("others") == 0), F.lit("binary"))
-        .when(F.col("nonnum") == 0, F.lit("numeric"))
-        .when(F.col("nondate") == 0, F.lit("date"))
-        .otherwise(F.lit("symbolic"))
-    )
-    return every.join(facts, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name", kind.alias("semantic_type")
-    )
+    present = {c: _value(df, c) for c in df.columns}
+    facts = []
+    for i, c in enumerate(df.columns):
+        v = present[c]
+        facts += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if isinstance(df.schema[c].dataType, StringType):
+            t = F.trim(v)
+            # failed parses are costly: only text in the shape of a date is tried
+            date = F.when(t.rlike(r"^[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}"), F.coalesce(*[F.try_to_timestamp(t, F.lit(fm)) for fm in DATE_FORMATS]))
+            facts += [F.count_if(v.isNotNull() & ~t.rlike(NUMBER)).alias(f"nonnum{i}"), F.count_if(v.isNotNull() & date.isNull()).alias(f"nondate{i}")]
+    row = df.agg(*facts).first().asDict()
+    others = df.agg(*[F.count_if((v != F.lit(row[f"lo{i}"])) & (v != F.lit(row[f"hi{i}"]))).alias(f"n{i}") for i, v in enumerate(present.values())]).first()
+
+    def kind(i: int) -> str:
+        if row[f"lo{i}"] is None:
+            return "numeric"
+        if row[f"lo{i}"] != row[f"hi{i}"] and not others[f"n{i}"]:
+            return "binary"
+        if not row.get(f"nonnum{i}"):
+            return "numeric"
+        return "symbolic" if row[f"nondate{i}"] else "date"
+
+    kinds = [(table_name, c, kind(i)) for i, c in enumerate(df.columns)]
+    return df.sparkSession.createDataFrame(kinds, "table_name string, column_name string, semantic_type string")
 
 
 def missing_values(df: DataFrame, table_name: str, token: str = "UNKNOWN") -> DataFrame:
     """Missing cells per column (null, NaN, or the marker token after trimming,
-    any case); columns without any are left out.  One flag per cell is melted
-    and summed per column."""
+    any case); columns without any are left out.  One aggregate counts all
+    columns."""
     flags = []
     for c in df.columns:
         dtype = df.schema[c].dataType
@@ -125,14 +108,10 @@ def missing_values(df: DataFrame, table_name: str, token: str = "UNKNOWN") -> Da
             cond = cond | F.isnan(F.col(c).cast("double"))
         elif isinstance(dtype, StringType):
             cond = cond | (F.upper(F.trim(F.col(c))) == F.lit(token.upper()))
-        flags.append(F.struct(F.lit(c).alias("column_name"), cond.cast("long").alias("m")))
-    return (
-        df.select(F.explode(F.array(*flags)).alias("p"))
-        .groupBy(F.col("p.column_name").alias("column_name"))
-        .agg(F.sum("p.m").alias("missing"))
-        .where(F.col("missing") > 0)
-        .select(F.lit(table_name).alias("table_name"), "column_name", "missing")
-    )
+        flags.append(F.count_if(cond))
+    counts = df.agg(*[n.alias(f"n{i}") for i, n in enumerate(flags)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("missing")) for i, c in enumerate(df.columns)])
+    return counts.select(F.lit(table_name).alias("table_name"), F.inline(rows)).where(F.col("missing") > 0)
 
 
 def numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -271,16 +250,16 @@ def outlier_counts(
     return df.agg(*exprs).select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
-def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:
+def equal_width_bin(v: Column, lo: float | Column, hi: float | Column, bins: int) -> Column:
     """Bin 0..bins-1 of equal width over [lo, hi], last bin closed; a constant
     column puts everything in bin 0.  Edges are lo + i * width, and the bin is
     checked against them so values on an edge land in the bin it opens."""
-    if hi == lo:
-        return F.when(v.isNotNull(), F.lit(0))
+    lo, hi = F.lit(lo).cast("double"), F.lit(hi).cast("double")
     width = (hi - lo) / bins
-    raw = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1)).cast("int")
-    lower_edge = F.lit(lo) + raw * F.lit(width)
-    upper_edge = F.lit(lo) + (raw + 1) * F.lit(width)
+    place = F.when(width > 0, (v - lo) / width).otherwise(0)
+    raw = F.least(F.greatest(F.floor(place), F.lit(0)), F.lit(bins - 1)).cast("int")
+    lower_edge = lo + raw * width
+    upper_edge = F.when(width > 0, lo + (raw + 1) * width).otherwise(float("inf"))
     adjusted = (
         F.when(v < lower_edge, raw - 1)
         .when((v >= upper_edge) & (raw < bins - 1), raw + 1)
@@ -397,25 +376,14 @@ def class_rates(df: DataFrame, target: str, positive: str, variables: Sequence[s
 def candidate_targets(df: DataFrame, table_name: str, low: int = 2, high: int = 20) -> DataFrame:
     """Columns with between ``low`` and ``high`` distinct non-null values.
 
-    A HyperLogLog sketch over all columns (one aggregate, no row replication)
-    rules out clearly high-cardinality columns; exact distinct counts are then
-    taken only for the remaining ones.  When no column qualifies, the last
-    column is reported with its exact count.
+    Each distinct value of each column is one row before it is counted, so a
+    column of any cardinality is counted exactly and in parallel.  When no
+    column qualifies, the last column is reported with its exact count.
     """
     cols = df.columns
-    approx = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).collect()[0].asDict()
-    near = [c for c in cols if approx[c] <= high * 2 + 10]
-    exact = {}
-    if near:
-        exact_row = (
-            melt(df, near)
-            .where(F.col("value").isNotNull())
-            .groupBy("column_name")
-            .agg(F.count_distinct("value").alias("n"))
-            .collect()
-        )
-        exact = {r["column_name"]: int(r["n"]) for r in exact_row}
-    hits = [c for c in cols if low <= exact.get(c, 0) <= high and c in near]
+    values = melt(df, cols).where(F.col("value").isNotNull()).distinct()
+    exact = {r["column_name"]: r["count"] for r in values.groupBy("column_name").count().collect()}
+    hits = [c for c in cols if low <= exact.get(c, 0) <= high]
     spark = df.sparkSession
     schema = "table_name string, column_name string, distinct_values bigint, is_first boolean"
     if hits:

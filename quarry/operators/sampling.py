@@ -21,8 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import seeded_uniform
-from quarry.operators.ordering import global_rank, largest_remainder
+from quarry.functions.hashing import row_hash, seeded_uniform
+from quarry.operators.ordering import global_rank, largest_remainder, share_floor
 from quarry.session import checkpoint
 
 BUCKETS = 1 << 16
@@ -37,7 +37,7 @@ def candidate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame
     """
     cols = list(df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_n"))
-    counted = counted.withColumn("_q_key", F.xxhash64(*[F.col(c) for c in (key or cols)]))
+    counted = counted.withColumn("_q_key", row_hash(*[F.col(c) for c in (key or cols)]))
     chunks = counted.withColumn(
         "_q_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_q_n") - 1) / COPY_CHUNK).cast("long")))
     ).repartition(F.col("_q_key"), F.col("_q_chunk"))
@@ -97,10 +97,9 @@ def quota_flag(
     return inner.unionByName(outer).unionByName(edge).drop("_q_g", "_q_b")
 
 
-def class_counts(df: DataFrame, cls: Column, limit: int = 100000) -> dict:
-    rows = df.groupBy(cls.cast("string").alias("c")).count().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many classes for per-class quotas")
+def class_counts(df: DataFrame, cls: Column) -> dict:
+    """Rows per class; one number per class comes to the driver."""
+    rows = df.groupBy(cls.cast("string").alias("c")).count().collect()
     return {r["c"]: int(r["count"]) for r in rows}
 
 
@@ -156,15 +155,13 @@ def per_class_split(
 ) -> DataFrame:
     """Split each class separately: round(train_fraction * n_c) rows (half up)
     to train.  ``df`` must carry ``_q_key`` and ``_q_copy``."""
-    import math
-
     cand = checkpoint(
         df.withColumn("_q_cls", cls.cast("string")).withColumn(
             "_q_u2", seeded_uniform(seed + 1, F.col("_q_key"), F.col("_q_copy"))
         )
     )
     counts = class_counts(cand, F.col("_q_cls"))
-    quotas = {k: int(math.floor(train_fraction * v + 0.5)) for k, v in counts.items()}
+    quotas = {k: share_floor(train_fraction, v, half_up=True) for k, v in counts.items()}
     flagged = quota_flag(cand, "_q_u2", ["_q_key", "_q_copy"], quotas, F.col("_q_cls"), "_q_tr")
     return flagged.withColumn(split_col, F.when(F.col("_q_tr"), "train").otherwise("test")).drop(
         "_q_tr", "_q_u2", "_q_cls"
@@ -182,11 +179,9 @@ def temporal_split(
     df: DataFrame, order_by: Sequence[str], train_fraction: float = 0.7, split_col: str = "split"
 ) -> DataFrame:
     """First floor(fraction * n) rows in the given (total) order go to train."""
-    import math
-
     ranked = global_rank(df, order_by, "_q_pos")
     n = ranked.count()
-    cut = int(math.floor(train_fraction * n))
+    cut = share_floor(train_fraction, n)
     return ranked.withColumn(split_col, F.when(F.col("_q_pos") < cut, "train").otherwise("test")).drop("_q_pos")
 
 

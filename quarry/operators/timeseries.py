@@ -9,11 +9,12 @@ spread across tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import QUARTILES
+from quarry.operators.profile import QUARTILES, equal_width_bin
 
 
 def dedupe_slots(df: DataFrame, key: str, t: str, order: Sequence[str]) -> DataFrame:
@@ -149,10 +150,7 @@ def profile_by_size(df: DataFrame, key: str, size: str, value: str, bins: int =
     (one row per group)."""
     ranges = df.groupBy(key, size).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     staged = df.join(ranges, [key, size])
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw = F.floor((F.col(value) - F.col("_lo")) / width)
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
-    staged = staged.withColumn("_b", b)
+    staged = staged.withColumn("_b", equal_width_bin(F.col(value), F.col("_lo"), F.col("_hi"), bins))
     counts = F.array(*[F.count_if(F.col("_b") == j).cast("long") for j in range(bins)])
     v = F.col(value).cast("double")
     return staged.groupBy(key, size).agg(
@@ -166,8 +164,9 @@ def split_in_order(df: DataFrame, key: str, order: str, train_fraction: float, s
     w = Window.partitionBy(key)
     i = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
     n = F.count(F.lit(1)).over(w)
+    share = Fraction(str(train_fraction))
     return df.withColumn("_q_i", i).withColumn("_q_n", n).withColumn(
-        split, F.when(F.col("_q_i") < F.floor(F.lit(train_fraction) * F.col("_q_n")), "train").otherwise("test")
+        split, F.when(F.col("_q_i") < F.expr(f"_q_n * {share.numerator} div {share.denominator}"), "train").otherwise("test")
     ).drop("_q_n")
 
 

@@ -88,10 +88,9 @@ def nb_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.binary_metrics(pred, by=["model"])
 
 
-def knn_votes(spark: SparkSession, data_dir: str, metric: str, ks, queries: str = "test") -> DataFrame:
+def knn_votes(std: DataFrame, metric: str, ks, queries: str = "test") -> DataFrame:
     """Votes of the k nearest training crashes for each k in ``ks``; one search
     at the largest k serves them all."""
-    std = standardised_pair(spark, data_dir)
     train = _split(std, "train")
     q = _split(std, queries)
     nn = neighbors.nearest_neighbors(q, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(ks), metric)
@@ -101,7 +100,7 @@ def knn_votes(spark: SparkSession, data_dir: str, metric: str, ks, queries: str
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test crashes classified by the uniform vote of their 5 nearest (Euclidean)."""
-    v = knn_votes(spark, data_dir, "euclidean", [5])
+    v = knn_votes(standardised_pair(spark, data_dir), "euclidean", [5])
     return v.select(F.col("q_id").alias("crash_record_id"), "target", F.col("prediction").cast("int"))
 
 
@@ -125,10 +124,10 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_study_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = []
+    std, parts = standardised_pair(spark, data_dir), []
     for metric in KNN_METRICS:
         for split, col in (("test", "accuracy"), ("train", "train_accuracy")):
-            v = knn_votes(spark, data_dir, metric, ODD_K, split)
+            v = knn_votes(std, metric, ODD_K, split)
             acc = v.groupBy("k").agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias(col))
             parts.append((metric, col, acc))
     out = None
@@ -167,7 +166,7 @@ def evaluate_approach_rows(pair: DataFrame, std: DataFrame, spark: SparkSession)
         rows = evaluate.binary_metrics(_split(pred, "test")).collect()
         nb[name] = {r["metric"]: r["value"] for r in rows}
     best_nb = max(NB_ORDER, key=lambda n: (nb[n]["accuracy"], -NB_ORDER.index(n)))
-    train, test = _split(std, "train"), _split(std, "test")
+    train, test = _split(pair, "train"), _split(pair, "test")
     nn = neighbors.nearest_neighbors(test, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(APPROACH_K), "euclidean")
     votes = neighbors.vote(nn, train, "crash_record_id", "target", APPROACH_K).join(
         test.select(F.col("crash_record_id").alias("q_id"), "target"), "q_id"

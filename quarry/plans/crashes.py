@@ -356,7 +356,3 @@ def low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prepared_pair(spark, data_dir).where(F.col("split") == "train")
     scaled = scale.apply_minmax(train, scale.fit_minmax(train, PAIR_FEATURES))
     return select.low_variance(scaled, PAIR_FEATURES, 0.01, ddof=1)
-
-
-def ordered_pair_rank(df: DataFrame) -> DataFrame:
-    return global_rank(df, ["crash_ts", "crash_record_id"], "pos")

@@ -12,6 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import row_hash
 from quarry.functions.cyclic import period_angle, sin_cos
 from quarry.functions.hierarchies import lookup, right_closed_bin
 from quarry.functions.hashing import seeded_uniform
@@ -100,12 +101,13 @@ def clock_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_block_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure and arrival time blocks ranked by start time, with period-19 terms."""
     df = flights(spark, data_dir)
-    ranks = encode.time_block_dictionary(df, ["DepTimeBlk", "ArrTimeBlk"])
-    dep = encode.dictionary_lookup(F.col("DepTimeBlk"), ranks)
-    arr = encode.dictionary_lookup(F.col("ArrTimeBlk"), ranks)
-    return df.select(
-        "DepTimeBlk", "ArrTimeBlk", dep.alias("dep_block"), arr.alias("arr_block"),
-        *encode.block_terms(dep, "dep_block"), *encode.block_terms(arr, "arr_block"),
+    ranks = encode.time_block_ranks(df, ["DepTimeBlk", "ArrTimeBlk"])
+    coded = df.select("DepTimeBlk", "ArrTimeBlk")
+    for text, name in (("DepTimeBlk", "dep_block"), ("ArrTimeBlk", "arr_block")):
+        coded = coded.join(ranks.select(F.col("block").alias(text), F.col("rank").alias(name)), text, "left")
+    return coded.select(
+        "DepTimeBlk", "ArrTimeBlk", "dep_block", "arr_block",
+        *encode.block_terms(F.col("dep_block"), "dep_block"), *encode.block_terms(F.col("arr_block"), "arr_block"),
     )
 
 
@@ -305,7 +307,7 @@ def column_dropper(df: DataFrame, keep: list[str]) -> PipelineModel:
 def flights_variable_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw flights reduced to the 23 modelling columns; the fitted dropper is
     saved, reloaded and applied, and the reduced table written."""
-    df = flights(spark, data_dir, declared=True)
+    df = flights(spark, data_dir)
     folder = job_folder(spark, "flights_variable_drop")
     column_dropper(df, MODEL_COLUMNS).write().overwrite().save(folder + "/dropper")
     reduced = PipelineModel.load(folder + "/dropper").transform(df)
@@ -316,17 +318,19 @@ def flights_variable_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the prepared model pair
 
 
-def model_pair(df: DataFrame) -> DataFrame:
+def model_pair(df: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Distinct flights with the eight numeric features, the Cancelled target and
-    a month split (train months 1-4)."""
+    a month split (train months 1-4).  Rows that lack a feature are dropped
+    unless ``keep_missing``."""
     distinct = df.distinct()
-    row_id = F.xxhash64(*[F.col(c) for c in df.columns])
-    return distinct.select(
+    row_id = row_hash(*[F.col(c) for c in df.columns])
+    pair = distinct.select(
         row_id.alias("row_id"),
         *[F.col(c).cast("double").alias(c) for c in PAIR_FEATURES],
         cancelled_flag().alias("target"),
         F.when(F.col("Month") <= 4, "train").otherwise("test").alias("split"),
-    ).na.drop(subset=PAIR_FEATURES)
+    )
+    return pair if keep_missing else pair.na.drop(subset=PAIR_FEATURES)
 
 
 def flight_model_pair(spark: SparkSession, data_dir: str) -> DataFrame:

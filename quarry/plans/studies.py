@@ -46,7 +46,7 @@ def best_crash_tree(spark: SparkSession, data_dir: str) -> tuple[DecisionTreeCla
     train, test = _split(pair, "train"), _split(pair, "test")
     best = None
     for criterion in ("entropy", "gini"):
-        for depth in DEPTHS[:6]:
+        for depth in DEPTHS:
             model = classify.decision_tree(train, CRASH_FEATURES, "target", criterion, depth)
             acc = _accuracy(classify.predict(model, test, CRASH_FEATURES))
             if best is None or acc > best[0] + 0.001:
@@ -247,15 +247,19 @@ def crash_encode_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_encoder(train: DataFrame) -> PipelineModel:
     """Fit the flight encoder: alphabetical codes of tail number, airlines and
-    airports, then one projection of time blocks, dates and cyclic terms."""
-    coded = ["Tail_Number", "Operating_Airline", "Marketing_Airline_Network", "OriginState", "DestState"]
+    airports, the share of cancelled flights of each state (unseen: null), then
+    one projection of time blocks, dates and cyclic terms."""
+    coded = ["Tail_Number", "Operating_Airline", "Marketing_Airline_Network", "Origin", "Dest", "OriginState", "DestState"]
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_code", stringOrderType="alphabetAsc", handleInvalid="keep") for c in coded
     ]
     blocks = ["0001-0559"] + [f"{h:02d}00-{h:02d}59" for h in range(6, 24)]
     case = " ".join(f"WHEN '{b}' THEN {i}" for i, b in enumerate(blocks))
     clock = lambda c: f"CASE WHEN {c} >= 0 AND floor({c} / 100) <= 23 AND pmod(cast({c} AS BIGINT), 100) <= 59 THEN floor({c} / 100) * 60 + pmod(cast({c} AS BIGINT), 100) END"
+    shares = train.groupBy("OriginState").agg(F.avg(flight_jobs.cancelled_flag().cast("double")).alias("share")).where("OriginState is not null").collect()
+    scores = "CASE {} " + " ".join("WHEN '{}' THEN {:.6f}D".format(r["OriginState"].replace("'", "''"), r["share"]) for r in sorted(shares)) + " END"
     statement = f"""SELECT *,
+      {scores.format("OriginState") if shares else "0.0D"} AS OriginState_score, {scores.format("DestState") if shares else "0.0D"} AS DestState_score,
       CASE DepTimeBlk {case} END AS dep_block, CASE ArrTimeBlk {case} END AS arr_block,
       unix_date(coalesce(try_to_date(trim(FlightDate), 'dd-MM-yyyy'), try_to_date(trim(FlightDate), 'dd/MM/yyyy'))) AS flight_day,
       coalesce(round(sin({TWO_PI} * ({clock('CRSDepTime')}) / 1440), 6), 0.0) AS dep_sin,
@@ -275,7 +279,7 @@ def flights_encode_score(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = PipelineModel.load(folder + "/encoder")
     return encoder.transform(df.where(F.col("Month") >= 5)).select(
         "FlightDate", "Tail_Number", "Tail_Number_code", "Operating_Airline_code", "Marketing_Airline_Network_code",
-        "OriginState_code", "DestState_code", "dep_block", "arr_block", "flight_day", "dep_sin", "dep_cos",
+        "Origin_code", "Dest_code", "OriginState_code", "DestState_code", "OriginState_score", "DestState_score", "dep_block", "arr_block", "flight_day", "dep_sin", "dep_cos",
         "month_sin", "month_cos", "weekday_sin", "weekday_cos",
     )
 
@@ -347,7 +351,9 @@ def flights_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.plans.flight_models import smote_rows
 
     df = flight_jobs.flights(spark, data_dir)
-    pair = flight_jobs.model_pair(df)
+    pair = flight_jobs.model_pair(df, keep_missing=True)
+    means = impute.fit_frequent(_split(pair, "train"), flight_jobs.PAIR_FEATURES)
+    pair = impute.fill_values(pair, means)
     counts = sampling.class_counts(pair, F.col("target"))
     keep = {k: (v if k == "1" else int(0.4 * v + 0.5)) for k, v in counts.items()}
     cand = checkpoint(pair.withColumn("_q_u", (F.shiftrightunsigned(F.xxhash64(F.lit(42), "row_id"), 11).cast("double")) / F.lit(float(1 << 53))))

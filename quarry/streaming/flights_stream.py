@@ -32,14 +32,13 @@ def encode_flights(df: DataFrame) -> DataFrame:
 
 
 def start_encoding(
-    spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, table: str, out: str, checkpoint: str, files_per_batch: int = 1000
 ):
-    """Start (or resume) the streaming encoder over the files of ``folder``
-    matching ``pattern``; returns the running query."""
-    stream = (
-        spark.readStream.schema(FLIGHTS).option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern).parquet(folder)
-    )
+    """Start (or resume) the streaming encoder over the table at path ``table``,
+    a Parquet file or a folder of them; returns the running query."""
+    # as a pattern, the path may be a file too; a plain path has to be a folder
+    pattern = f"{table[:-1]}[{table[-1]}]"
+    stream = spark.readStream.schema(FLIGHTS).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
     return (
         encode_flights(stream).writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -50,6 +49,6 @@ def flights_stream_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the flights table read as a stream; the encoded rows are written
     to a folder under a restartable checkpoint and read back."""
     folder = job_folder(spark, "flights_stream_encode")
-    query = start_encoding(spark, data_dir, folder + "/encoded", folder + "/checkpoint", "flights.parquet")
+    query = start_encoding(spark, f"{data_dir.rstrip('/')}/flights.parquet", folder + "/encoded", folder + "/checkpoint")
     query.awaitTermination()
     return spark.read.schema(encode_flights(spark.createDataFrame([], FLIGHTS)).schema).parquet(folder + "/encoded")

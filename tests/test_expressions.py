@@ -59,5 +59,5 @@ def test_select_best_needs_margin():
 
 def test_time_block_dictionary_orders_malformed_last(spark):
     df = spark.createDataFrame([("2300-2359", "0001-0559"), ("junk", "0600-0659"), (None, "1200-1259")], "a string, b string")
-    ranks = encode.time_block_dictionary(df, ["a", "b"])
+    ranks = {r["block"]: r["rank"] for r in encode.time_block_ranks(df, ["a", "b"]).collect()}
     assert ranks == {"0001-0559": 0, "0600-0659": 1, "1200-1259": 2, "2300-2359": 3, "junk": 4}
