@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import traffic_slot
 from quarry.functions.tokens import coerce_number
-from quarry.operators import forecast, timeseries
+from quarry.operators import autoregression, forecast, timeseries
 from quarry.session import checkpoint, job_folder
 from quarry.sources import load_table, write_table
 
 KEY = "site_id"
 COUNTS = ["CarCount", "BikeCount", "BusCount", "TruckCount", "Total"]
 BUCKET_SUMS = {"CarCount": "car", "BikeCount": "bike", "BusCount": "bus", "TruckCount": "truck", "Total": "total"}
+ARIMA_ORDERS = [(p, d, q) for d in (0, 1) for p in (1, 3, 5) for q in (0, 1, 3)]
 ALPHAS = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -184,6 +185,33 @@ def forecast_exp_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(levels, [KEY, "alpha"]).select(KEY, "alpha", "level", "rmse", "mae", "r2")
 
 
+def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA forecasts of each site's hourly test totals for a grid of orders, scored."""
+    h = hourly_split(spark, data_dir)
+    pred = autoregression.arima_forecasts(h, KEY, "bucket", "total", "split", ARIMA_ORDERS)
+    return timeseries.regression_scores(pred, [KEY, "setting"])
+
+
+def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, information criteria and residual quartiles of each site's ARIMA models."""
+    return autoregression.arima_diagnostics(hourly_split(spark, data_dir), KEY, "bucket", "total", "split", ARIMA_ORDERS)
+
+
+def forecast_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Car, bike, bus and truck counts of each site forecast together from four past hours; their total is scored."""
+    hours = timeseries.split_in_order(bucket_table(series(spark, data_dir), (4,)), KEY, "bucket", 0.9)
+    pred = autoregression.var_forecasts(hours, KEY, "bucket", ["car", "bike", "bus", "truck"], "split")
+    return timeseries.regression_scores(pred, [KEY])
+
+
+def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors of all smoothing and ARIMA settings per site, with the setting of least RMSE marked per family."""
+    smooth = forecast_exp_smoothing(spark, data_dir).select(KEY, F.lit("smoothing").alias("family"), F.col("alpha").cast("string").alias("setting"), "rmse", "mae", "r2")
+    arima = forecast_arima(spark, data_dir).select(KEY, F.lit("arima").alias("family"), "setting", "rmse", "mae", "r2")
+    place = F.row_number().over(Window.partitionBy(KEY, "family").orderBy("rmse", "setting"))
+    return smooth.unionByName(arima).withColumn("best", place == 1)
+
+
 def preparation_candidates(s: DataFrame) -> DataFrame:
     """Candidate series per site: record or hourly level, trailing mean of 10 or
     15 or none, differencing 0, 1 or 2; records re-numbered after nulls drop."""
