@@ -34,6 +34,10 @@ ship_by_value(sys.modules[__name__])
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
+#: Features in fewer toxic documents than this stand out by chance.
+LEAST_SHARE = 0.01
+#: Log-odds (about 5%) below which a feature alone is no evidence; else long clean texts would gather it.
+WEAKEST = -3.0
 
 
 @dataclass
@@ -118,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000, vocabulary
         .groupBy("f")
         .agg(F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"))
         .select("f", F.log(share1 / share0).alias("w"), ((share1 - share0) / F.sqrt((share1 + share0) * (1.0 / n1 + 1.0 / (n0 + 1)))).alias("z"))
-        .where("w > 1 and z > 2")
+        .where((F.col("w") > 1) & (F.col("z") > 2) & (F.col("n1") >= LEAST_SHARE * n1))
         .orderBy(F.desc("z"), "f")
         .limit(vocabulary)
         .collect()
@@ -136,8 +140,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000, vocabulary
         return texts.map(one)
 
     rows = [r for r in sample.select("toxic", known_sentences("text").alias("bag")).limit(4 * sample_rows).collect() if r["bag"]]
-    bias, weights = train([r["bag"] for r in rows], np.array([r["toxic"] == 1 for r in rows]), np.array([min(r["w"], 4.0) for r in best]))
-    return ToxicityModel(bias, {f: float(weights[i]) for f, i in number.items()})
+    toxic, weights = np.array([r["toxic"] == 1 for r in rows]), np.array([min(r["w"], 4.0) for r in best])
+    bags = [r["bag"] for r in rows]
+    bias, weights = train(bags, toxic, weights)
+    # without the weak features the others carry the whole evidence, so they are fitted once more
+    strong = {i for i, w in enumerate(weights) if bias + w > WEAKEST}
+    bags = [[x for s in bag if (x := [f for f in s if f in strong])] for bag in bags]
+    some = np.array([bool(bag) for bag in bags])
+    if not some.any():
+        return None
+    bias, weights = train([bag for bag in bags if bag], toxic[some], weights)
+    return ToxicityModel(bias, {f: float(weights[i]) for f, i in number.items() if i in strong})
 
 
 def score(model: ToxicityModel | None, text: Column) -> Column:
