@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from quarry.functions.tokens import NUMBER
+from quarry.operators.ordering import running_totals
 from quarry.operators.reshape import melt
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy hh:mm:ss a")
@@ -124,30 +125,24 @@ def numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def summary_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max
-    per numeric column, over non-null, non-NaN values.
-
-    The columns are melted into (column, value) rows and aggregated per
-    column, so the aggregate stays the same size however wide the table is.
-    """
+    per numeric column, over non-null, non-NaN values; a column without any
+    has a count of 0 and nulls."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    stats = numeric_long(df, cols).groupBy("column_name").agg(
-        F.count("value").alias("cnt"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", F.lit(QUARTILES)).alias("_q"),
-        F.max("value").alias("max"),
-    )
-    return stats.select(
-        "column_name", "cnt", "mean", "std", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max",
-    )
+    stats = [
+        (c, m["n"], m["mean"], m["std"], m["min"], m["q1"], m["median"], m["q3"], m["max"])
+        for c, m in column_moments(df, cols).items()
+    ]
+    schema = "column_name string, cnt bigint, mean double, std double, min double, q1 double, median double, q3 double, max double"
+    return df.sparkSession.createDataFrame(stats, schema)
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
-    """count, mean, sample and population std, min, max and quartiles of each
-    column from one grouped aggregate over the melted columns; a few numbers
-    per column reach the driver."""
+    """count, mean, sample and population std, min, max and exact quartiles of
+    each column; a few numbers per column reach the driver.
+
+    The columns are melted into (column, value) rows and aggregated per
+    column, so the aggregate stays the same size however wide the table is.
+    """
     rows = numeric_long(df, cols).groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
@@ -155,27 +150,47 @@ def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
         F.stddev_pop("value").alias("pstd"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile("value", F.lit(QUARTILES)).alias("q"),
     ).collect()
-    found = {r["column_name"]: r for r in rows}
-    out = {}
-    for c in cols:
-        r = found.get(c)
-        q = (r["q"] if r is not None else None) or [None, None, None]
-        out[c] = {
-            "n": r["n"] if r is not None else 0,
-            "mean": r["mean"] if r is not None else None,
-            "std": r["std"] if r is not None else None,
-            "pstd": r["pstd"] if r is not None else None,
-            "min": r["min"] if r is not None else None,
-            "max": r["max"] if r is not None else None,
-            "q1": q[0],
-            "median": q[1],
-            "q3": q[2],
-        }
+    empty = {"n": 0, "mean": None, "std": None, "pstd": None, "min": None, "max": None}
+    found = {r["column_name"]: r.asDict() for r in rows}
+    out = {c: {k: found.get(c, empty)[k] for k in empty} for c in cols}
+    quantiles = exact_quantiles(df, {c: m["n"] for c, m in out.items()}, QUARTILES)
+    for c, m in out.items():
+        m["q1"], m["median"], m["q3"] = quantiles[c]
     return out
 
 
+def exact_quantiles(df: DataFrame, counts: Mapping[str, int], shares: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column with linear interpolation between neighbours.
+
+    ``counts`` has the number of values of each column.  Equal values are
+    counted first; running totals over the sorted distinct values of all
+    columns then show which value holds each wanted place, so no task gathers
+    a column.  At most two values per quantile reach the driver.
+    """
+    first, start = {}, 0
+    for c in sorted(counts):
+        first[c], start = start, start + counts[c]
+    places = {(c, p): p * (n - 1) for c, n in counts.items() if n for p in shares}
+    wanted = {(c, first[c] + k) for (c, _), at in places.items() for k in (math.floor(at), math.ceil(at))}
+    if not wanted:
+        return {c: [None] * len(shares) for c in counts}
+    values = numeric_long(df, list(counts)).where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = running_totals(values, ["column_name", "value"], ["n"])
+    places_df = df.sparkSession.createDataFrame(sorted(wanted), "of string, place bigint")
+    held = (F.col("column_name") == F.col("of")) & (F.col("place") < F.col("cum_n")) & (F.col("place") >= F.col("cum_n") - F.col("n"))
+    at_place = {(r["of"], r["place"]): r["value"] for r in totals.join(F.broadcast(places_df), held).select("of", "place", "value").collect()}
+
+    def quantile(c: str, p: float) -> float | None:
+        if (c, p) not in places:
+            return None
+        low, part = math.floor(places[c, p]), places[c, p] % 1
+        below, above = (at_place[c, first[c] + k] for k in (low, math.ceil(places[c, p])))
+        return below if below == above else (1 - part) * below + part * above
+
+    return {c: [quantile(c, p) for p in shares] for c in counts}
+
+
 def iqr_bounds(m: dict, k: float = 1.5) -> tuple[float | None, float | None]:
     if m["q1"] is None:
         return None, None

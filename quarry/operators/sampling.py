@@ -38,15 +38,13 @@ def candidate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame
     cols = list(df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_n"))
     counted = counted.withColumn("_q_key", row_hash(*[F.col(c) for c in (key or cols)]))
-    chunks = counted.withColumn(
-        "_q_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_q_n") - 1) / COPY_CHUNK).cast("long")))
-    ).repartition(F.col("_q_key"), F.col("_q_chunk"))
+    # only groups of very many copies are dealt out again; all other rows stay where they were counted
+    few = counted.where(F.col("_q_n") <= COPY_CHUNK).withColumn("_q_chunk", F.lit(0).cast("long"))
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_q_n") - 1) / COPY_CHUNK).cast("long")))
+    many = counted.where(F.col("_q_n") > COPY_CHUNK).withColumn("_q_chunk", chunk).repartition(F.col("_q_key"), F.col("_q_chunk"))
     start = F.col("_q_chunk") * COPY_CHUNK
     stop = F.least(start + COPY_CHUNK, F.col("_q_n")) - 1
-    return (
-        chunks.withColumn("_q_copy", F.explode(F.sequence(start, stop)))
-        .drop("_q_n", "_q_chunk")
-    )
+    return few.unionByName(many).withColumn("_q_copy", F.explode(F.sequence(start, stop))).drop("_q_n", "_q_chunk")
 
 
 def quota_flag(

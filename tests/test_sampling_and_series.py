@@ -20,6 +20,13 @@ def test_sample_rows_exact_size_and_partition_independent(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
 
 
+def test_copies_are_numbered_once_also_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPY_CHUNK", 10)
+    df = spark.createDataFrame([("a",)] * 37 + [("b",)] * 10 + [("c",), (None,)], "v string")
+    got = sorted((r["v"] or "", r["_q_copy"]) for r in sampling.candidate_rows(df).collect())
+    assert got == [("", 0)] + [("a", i) for i in range(37)] + [("b", i) for i in range(10)] + [("c", 0)]
+
+
 def test_stratified_split_sizes_and_disjoint(spark):
     df = _table(spark)
     out = sampling.stratified_split(df, F.col("cls"), 0.7, seed=1)
