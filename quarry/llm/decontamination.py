@@ -58,12 +58,13 @@ def similarity(a: Column, b: Column) -> Column:
     return let(_numbered(a), lambda x: let(_numbered(b), lambda y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
-    """Leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
+def _row_key() -> Column:
+    """Tells rows apart that share an id or have none."""
+    return F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.xxhash64("text").cast("string"))
 
-    Returns doc_id, item_id, first_word (from 0) and n_words of the best window,
-    and its similarity: one row per document and item.
-    """
+
+def _leaky_windows(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """All windows of ``docs`` that are similar to an item, with the key of their row."""
     items = checkpoint(
         benchmark.select("item_id", words_of(F.col("text"), lower=True).alias("words")).where(F.size("words") > 0)
         .select("item_id", F.size("words").alias("n_words"), runs_of(F.col("words")).alias("runs"), shingle_hashes(F.col("words"), RUN).alias("hashes"))
@@ -72,9 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     if places.count() <= BROADCAST_RUNS:
         places = F.broadcast(places)
 
-    # rows without an id can't be joined back by it
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
-    keyed = docs.select(key.alias("key"), "doc_id", words_of(F.col("text"), lower=True).alias("words"))
+    keyed = docs.select(_row_key().alias("key"), "doc_id", words_of(F.col("text"), lower=True).alias("words"))
     # with similarity s, a share of 2s/(1+s) of the runs match; each change of alignment costs RUN - 1 others
     shared = 2 * least / (1 + least)
     runs = F.greatest(F.col("n_words") - (RUN - 1), F.lit(1))
@@ -87,28 +86,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     )
     fingerprinted = (
         keyed.join(windows.groupBy("key").agg(F.collect_set(F.struct("n_words", "first_word")).alias("windows")), "key")
-        .select("doc_id", "words", F.explode("windows").alias("w"))
-        .select("doc_id", "w.*", F.slice("words", F.col("w.first_word") + 1, F.col("w.n_words")).alias("part"))
-        .select("doc_id", "n_words", "first_word", runs_of(F.col("part")).alias("window_runs"), shingle_hashes(F.col("part"), RUN).alias("h"))
+        .select("key", "doc_id", "words", F.explode("windows").alias("w"))
+        .select("key", "doc_id", "w.*", F.slice("words", F.col("w.first_word") + 1, F.col("w.n_words")).alias("part"))
+        .select("key", "doc_id", "n_words", "first_word", runs_of(F.col("part")).alias("window_runs"), shingle_hashes(F.col("part"), RUN).alias("h"))
         .withColumn("print", simhash(F.col("h"))).drop("h")
     )
     known = items.select("item_id", "n_words", "runs", simhash(F.col("hashes")).alias("item_print"))
-    near = (
+    return (
         fingerprinted.withColumn("block", _blocks(F.col("print")))
         .join(known.withColumn("block", _blocks(F.col("item_print"))), ["n_words", "block"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .dropDuplicates(["doc_id", "item_id", "first_word", "window_runs"])
+        .dropDuplicates(["key", "item_id", "n_words", "first_word"])
         .withColumn("similarity", similarity(F.col("window_runs"), F.col("runs")))
         .where(F.col("similarity") >= least)
     )
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
+    """Leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
+
+    Returns doc_id, item_id, first_word (from 0) and n_words of the best window,
+    and its similarity: one row per document and item.
+    """
+    near = _leaky_windows(docs, benchmark, least)
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
     return near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that leak a benchmark item, with all their columns.
+    """``docs`` without the rows that leak a benchmark item, with all their columns.
 
-    Rows without an id stay only if no other row without an id leaks.
+    Each row is judged by its own text, also when it shares its id with
+    another row or has none.
     """
-    leaky = find_leaks(docs, benchmark, least).select(F.col("doc_id").alias("_q_leaky")).distinct()
-    return docs.join(leaky, F.col("doc_id").eqNullSafe(F.col("_q_leaky")), "left_anti")
+    leaky = _leaky_windows(docs, benchmark, least).select(F.col("key").alias("_q_leaky")).distinct()
+    return docs.join(leaky, _row_key() == F.col("_q_leaky"), "left_anti")

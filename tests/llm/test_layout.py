@@ -129,13 +129,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     rows = [
         (1, prose(rng) + " " + items[0].upper() + "\n" + prose(rng)), (2, items[1]), (3, prose(rng, 300)), (4, None), (5, ""),
         (6, prose(rng) + " " + edited), (7, "x " + " ".join(long[:150])), (8, "so three short words end"), (None, items[2]), (2, items[1]),
+        (None, prose(rng, 9)), (2, prose(rng, 9)),  # clean rows beside leaking ones of the same id
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_leaks(docs, benchmark)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 0), (2, 1), (6, 3), (None, 2)}
     left = decontamination.drop_leaks(docs, benchmark)
-    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 7, 8]
+    assert left.columns == docs.columns and sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 3, 4, 5, 7, 8]
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
