@@ -3,8 +3,10 @@
 Fixed cutoffs that suit one site reject half of another.  Here the shape of a
 text is compared with other texts of the same language and source: mergeable
 quantile sketches give the quartiles of each measure per group, and a text
-outside the fences ``median +/- reach * spread`` is rejected.  Groups of fewer
-than ``least`` texts use their language's sketch, merged from its sources.
+outside the fences ``median +/- reach * spread`` is rejected.  The spread is
+twice the distance from the median to the nearer quartile, so junk on one side
+does not widen the fences while it is less than half of the group.  Groups of
+fewer than ``least`` texts use their language's sketch, merged from its sources.
 
 Two base rules hold everywhere: a text needs 50 words, and at most half of its
 words may lie in repeated three-word windows.
@@ -88,8 +90,10 @@ def judge(docs: DataFrame, keep: list[str], reach: float = 6.0, least: int = 200
     def fences(measure: str) -> Column:
         chosen = F.when(F.col("n") >= least, F.col(measure)).otherwise(F.col(f"{measure}_lang"))
         q = F.kll_sketch_get_quantile_double(chosen, F.array(*[F.lit(x) for x in (0.25, 0.5, 0.75)]))
-        spread = lambda q: F.greatest(F.get(q, F.lit(2)) - F.get(q, F.lit(0)), F.lit(MEASURES[measure][1]))
-        return let(q, lambda q: F.struct((F.get(q, F.lit(1)) - reach * spread(q)).alias("low"), (F.get(q, F.lit(1)) + reach * spread(q)).alias("high")))
+        middle = lambda q: F.get(q, F.lit(1))
+        half = lambda q: F.least(middle(q) - F.get(q, F.lit(0)), F.get(q, F.lit(2)) - middle(q))
+        spread = lambda q: F.greatest(2 * half(q), F.lit(MEASURES[measure][1]))
+        return let(q, lambda q: F.struct((middle(q) - reach * spread(q)).alias("low"), (middle(q) + reach * spread(q)).alias("high")))
 
     l = by_lang.withColumnRenamed("g_lang", "l_lang")
     limits = groups.join(l, F.col("g_lang").eqNullSafe(F.col("l_lang"))).select(

@@ -126,6 +126,16 @@ def test_rule_counts_and_verdicts(spark):
     assert quality_rules.judge(df.limit(0), ["doc_id"]).count() == 0
 
 
+def test_junk_is_rejected_where_a_source_is_full_of_it(spark):
+    rng = random.Random(8)
+    # made-up junk: words with signs in one source, single letters in the other
+    junk = {"signs": lambda: prose(rng).replace(" ", "## "), "letters": lambda: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(90))}
+    rows = [(f"{s} {i}", make() if i < 40 else prose(rng), "aa", s) for s, make in junk.items() for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.judge(df, ["doc_id"], least=100).where("rules.kept").collect()}
+    assert kept == {f"{s} {i}" for s in junk for i in range(40, 100)}
+
+
 def test_prior_is_the_share_of_good_texts():
     rng = np.random.default_rng(1)
     good, mixed = rng.normal(3, 1, 4000), np.concatenate([rng.normal(3, 1, 2400), rng.normal(-3, 1, 1600)])
