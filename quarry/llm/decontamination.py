@@ -2,14 +2,12 @@
 
 A document leaks a benchmark item if a window as long as the item, in words,
 has a weighted shingle similarity (shared five-word runs over all, counting
-repeats) of at least 0.8 with it.  The search has four steps:
+repeats) of at least 0.8 with it.  The search has two steps:
 
 1. A window that similar shares runs with the item at one alignment, so only
    windows with enough hits of the benchmark's runs are looked at.
-2. Each window and each item gets a 64-bit SimHash over its runs.
-3. Fingerprints within ``RADIUS`` bits agree in at least one of
-   ``RADIUS + 1`` blocks, so a join on blocks and length finds them all.
-4. The exact similarity decides.
+2. A join on runs counts what each of these windows shares with each item of
+   its length, which gives the exact similarity.
 
 All work is done with Spark functions.  A-Z count as a-z; words end at ASCII
 white space.  Items with fewer than five words are one run.  Null texts and
@@ -21,43 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import let, shingle_hashes, words_of
+from quarry.llm.common import shingle_hashes, words_of
 from quarry.session import checkpoint
 
 RUN = 5
-RADIUS = 15
 BROADCAST_RUNS = 2_000_000
 
 
-def simhash(hashes: Column) -> Column:
-    """Majority vote of each bit over an array of 64-bit hashes."""
-    bit = lambda b: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b)) * 2 > F.size(hashes)
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda out, b: F.when(bit(b), out.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))).otherwise(out))
-
-
-def _blocks(fingerprint: Column) -> Column:
-    """Block numbers with their bits: RADIUS + 1 blocks of four bits."""
-    return F.explode(F.array(*[
-        F.shiftrightunsigned(fingerprint, 4 * k).bitwiseAND(F.lit(15)) + 16 * k for k in range(RADIUS + 1)
-    ]))
-
-
-def runs_of(words: Column) -> Column:
-    """All five-word runs as text; a shorter text is one run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (RUN - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.array_join(F.slice(words, i, RUN), " "))
-
-
-def _numbered(runs: Column) -> Column:
-    """Each run with how often it came before, so that sets keep repeats apart."""
-    return F.transform(runs, lambda r, i: F.concat_ws("\n", r, F.size(F.filter(F.slice(runs, F.lit(1), i), lambda x: x == r)).cast("string")))
-
-
-def similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of two arrays of runs."""
-    return let(_numbered(a), lambda x: let(_numbered(b), lambda y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))))
-
-
 def _row_key() -> Column:
     """Tells rows apart that share an id or have none."""
     return F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.xxhash64("text").cast("string"))
@@ -67,37 +35,43 @@ def _leaky_windows(docs: DataFrame, benchmark: DataFrame, least: float) -> DataF
     """All windows of ``docs`` that are similar to an item, with the key of their row."""
     items = checkpoint(
         benchmark.select("item_id", words_of(F.col("text"), lower=True).alias("words")).where(F.size("words") > 0)
-        .select("item_id", F.size("words").alias("n_words"), runs_of(F.col("words")).alias("runs"), shingle_hashes(F.col("words"), RUN).alias("hashes"))
+        .select("item_id", F.size("words").alias("n_words"), shingle_hashes(F.col("words"), RUN).alias("hashes"))
     )
     places = items.select("n_words", F.posexplode("hashes").alias("at", "run")).distinct()
     if places.count() <= BROADCAST_RUNS:
         places = F.broadcast(places)
 
-    keyed = docs.select(_row_key().alias("key"), "doc_id", words_of(F.col("text"), lower=True).alias("words"))
+    keyed = docs.select(_row_key().alias("key"), "doc_id", shingle_hashes(words_of(F.col("text"), lower=True), RUN).alias("hashes"))
     # with similarity s, a share of 2s/(1+s) of the runs match; each change of alignment costs RUN - 1 others
     shared = 2 * least / (1 + least)
     runs = F.greatest(F.col("n_words") - (RUN - 1), F.lit(1))
     enough = F.col("hits") * (1 + (1 - shared) * runs / (RUN - 1)) >= shared * runs - 1e-9
     windows = checkpoint(
-        keyed.select("key", F.posexplode(shingle_hashes(F.col("words"), RUN)).alias("position", "run"))
+        keyed.select("key", F.posexplode("hashes").alias("position", "run"))
         .join(places, "run")
         .groupBy("key", "n_words", F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("first_word"))
         .agg(F.count(F.lit(1)).alias("hits")).where(enough).select("key", "n_words", "first_word")
     )
-    fingerprinted = (
+    window = ["key", "doc_id", "n_words", "first_word", "window_runs"]
+    window_runs = (
         keyed.join(windows.groupBy("key").agg(F.collect_set(F.struct("n_words", "first_word")).alias("windows")), "key")
-        .select("key", "doc_id", "words", F.explode("windows").alias("w"))
-        .select("key", "doc_id", "w.*", F.slice("words", F.col("w.first_word") + 1, F.col("w.n_words")).alias("part"))
-        .select("key", "doc_id", "n_words", "first_word", runs_of(F.col("part")).alias("window_runs"), shingle_hashes(F.col("part"), RUN).alias("h"))
-        .withColumn("print", simhash(F.col("h"))).drop("h")
+        .dropDuplicates(["key"])
+        .select("key", "doc_id", "hashes", F.explode("windows").alias("w"))
+        .select("key", "doc_id", "w.*", F.slice("hashes", F.col("w.first_word") + 1, F.greatest(F.col("w.n_words") - (RUN - 1), F.lit(1))).alias("part"))
+        .select("key", "doc_id", "n_words", "first_word", F.size("part").alias("window_runs"), F.explode("part").alias("run"))
+        .groupBy(*window, "run").agg(F.count(F.lit(1)).alias("in_window"))
+    )
+    # different items may share an id; the hash of their runs tells them apart
+    item = ["item_id", "item", "n_words", "item_runs"]
+    item_runs = (
+        items.select("item_id", F.xxhash64("hashes").alias("item"), "n_words", F.size("hashes").alias("item_runs"), "hashes").distinct()
+        .select(*item, F.explode("hashes").alias("run"))
+        .groupBy(*item, "run").agg(F.count(F.lit(1)).alias("in_item"))
     )
-    known = items.select("item_id", "n_words", "runs", simhash(F.col("hashes")).alias("item_print"))
     return (
-        fingerprinted.withColumn("block", _blocks(F.col("print")))
-        .join(known.withColumn("block", _blocks(F.col("item_print"))), ["n_words", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .dropDuplicates(["key", "item_id", "n_words", "first_word"])
-        .withColumn("similarity", similarity(F.col("window_runs"), F.col("runs")))
+        window_runs.join(item_runs, ["n_words", "run"])
+        .groupBy(*window, "item_id", "item", "item_runs").agg(F.sum(F.least("in_window", "in_item")).alias("common"))
+        .withColumn("similarity", F.col("common") / (F.col("window_runs") + F.col("item_runs") - F.col("common")))
         .where(F.col("similarity") >= least)
     )
 

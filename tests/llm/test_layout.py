@@ -140,6 +140,19 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_edited_passage_at_the_limit_is_lost(spark):
+    rng = random.Random(17)
+    items, rows = [], []
+    for i in range(1200):
+        # replaced words break 3 of 27 runs or 10 of 90: a similarity of exactly 0.8
+        n, replaced = ((31, [2]), (94, [30, 60]))[i % 2]
+        words = ["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(n)]
+        items.append((i, " ".join(words)))
+        rows.append((i, " ".join(["before"] * (i % 3) + ["new" if k in replaced else w for k, w in enumerate(words)] + ["after"])))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, i, i % 3, (31, 94)[i % 2], 0.8) for i in range(1200)]
+
+
 def test_hilbert_neighbours_differ_in_one_step():
     cells = sorted(((a, b, c) for a in range(8) for b in range(8) for c in range(8)), key=lambda x: hilbert_shards.hilbert_index(x, 3))
     assert [hilbert_shards.hilbert_index(c, 3) for c in cells] == list(range(512))
