@@ -19,7 +19,7 @@ from quarry.sources import load_table, write_table
 KEY = "site_id"
 COUNTS = ["CarCount", "BikeCount", "BusCount", "TruckCount", "Total"]
 BUCKET_SUMS = {"CarCount": "car", "BikeCount": "bike", "BusCount": "bus", "TruckCount": "truck", "Total": "total"}
-ARIMA_ORDERS = [(p, d, q) for d in (0, 1) for p in (1, 3, 5) for q in (0, 1, 3)]
+ARIMA_ORDERS = [(p, d, q) for d in (0, 1, 2) for p in (1, 2, 3, 5, 7, 10) for q in (0, 1, 3, 5, 7)]
 ALPHAS = [round(0.1 * i, 1) for i in range(1, 10)]
 
 

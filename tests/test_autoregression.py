@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from quarry.operators import autoregression as ar
+from quarry.plans import traffic
 
 
 def planted(n: int, a: float, m: float, seed: int = 1) -> np.ndarray:
@@ -47,3 +48,8 @@ def test_series_that_follow_each_other(spark):
     df = spark.createDataFrame(rows, "site int, t int, a double, b double, split string")
     r = ar.var_forecasts(df, "site", "t", ["a", "b"], "split", 2).first()
     assert abs(r["predicted"] - (2 + 0.7 * a[-2] + a[-2])) < 0.6
+
+
+def test_study_tries_high_orders(spark, sf0001):
+    tried = {r["setting"] for r in traffic.forecast_study(spark, sf0001).where("family = 'arima' and rmse is not null").collect()}
+    assert tried >= {f"{p},{d},{q}" for d in (0, 1, 2) for p in (1, 2, 3, 5, 7, 10) for q in (1, 3, 5, 7)}
