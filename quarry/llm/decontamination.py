@@ -10,8 +10,9 @@ repeats) of at least 0.8 with it.  The search has two steps:
    its length, which gives the exact similarity.
 
 All work is done with Spark functions.  A-Z count as a-z; words end at ASCII
-white space.  Items with fewer than five words are one run.  Null texts and
-empty items match nothing; repeated rows are reported once per document id.
+white space.  Items with fewer than five words match only a whole document, so that
+a common short phrase drops no clean text.  Null texts and empty items match
+nothing; repeated rows are reported once per document id.
 """
 
 from __future__ import annotations
