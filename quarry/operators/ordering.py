@@ -17,7 +17,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint
@@ -32,18 +32,20 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], name: str = "ra
     reproducible.
     """
     numbered = checkpoint(df.orderBy(*order_by).withColumn("_q_mid", F.monotonically_increasing_id()))
-    sizes = (
-        numbered.groupBy(F.shiftright("_q_mid", 33).alias("pid")).count().orderBy("pid").collect()
-    )
-    pairs, acc = [], 0
-    for row in sizes:
-        pairs += [F.lit(int(row["pid"])), F.lit(acc)]
-        acc += int(row["count"])
-    offsets = F.create_map(*pairs) if pairs else F.create_map().cast("map<bigint,bigint>")
-    position = F.element_at(offsets, F.shiftright("_q_mid", 33)) + F.col("_q_mid").bitwiseAND(
-        F.lit(_LOW_BITS)
-    )
-    return numbered.withColumn(name, position.cast("long")).drop("_q_mid")
+    sizes = numbered.groupBy(F.shiftright("_q_mid", 33).alias("_q_pid")).agg(F.count(F.lit(1)).alias("_q_before"))
+    position = F.col("_q_before") + F.col("_q_mid").bitwiseAND(F.lit(_LOW_BITS))
+    return _with_earlier(numbered, sizes).withColumn(name, position).drop("_q_mid", "_q_pid", "_q_before")
+
+
+def _with_earlier(numbered: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join to each row what the sorted partitions before its own add up to.
+
+    ``totals`` has one row per partition (_q_pid and the columns to add up), so
+    it always fits a broadcast.
+    """
+    before = Window.orderBy("_q_pid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in totals.columns if c != "_q_pid"]
+    return numbered.withColumn("_q_pid", F.shiftright("_q_mid", 33)).join(F.broadcast(totals.select("_q_pid", *earlier)), "_q_pid")
 
 
 def share_floor(fraction: float, n: int, half_up: bool = False) -> int:
@@ -73,20 +75,8 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], cols: Sequen
     sums its rows, the per-partition totals (one row per partition) become
     offsets, and a window inside each partition adds its own running sum.
     """
-    from pyspark.sql import Window
-
     numbered = checkpoint(df.orderBy(*order_by).withColumn("_q_mid", F.monotonically_increasing_id()))
-    pid = F.shiftright("_q_mid", 33)
-    sums = numbered.groupBy(pid.alias("pid")).agg(*[F.sum(c).alias(c) for c in cols]).orderBy("pid").collect()
-    acc = {c: 0 for c in cols}
-    pairs = {c: [] for c in cols}
-    for row in sums:
-        for c in cols:
-            pairs[c] += [F.lit(int(row["pid"])), F.lit(acc[c])]
-            acc[c] += row[c] or 0
-    w = Window.partitionBy(pid).orderBy("_q_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = numbered
-    for c in cols:
-        offset = F.element_at(F.create_map(*pairs[c]), pid) if pairs[c] else F.lit(0)
-        out = out.withColumn(f"{prefix}{c}", offset + F.sum(c).over(w))
-    return out.drop("_q_mid")
+    totals = numbered.groupBy(F.shiftright("_q_mid", 33).alias("_q_pid")).agg(*[F.sum(c).alias(f"_q_{c}") for c in cols])
+    w = Window.partitionBy("_q_pid").orderBy("_q_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{prefix}{c}": F.col(f"_q_{c}") + F.sum(c).over(w) for c in cols}
+    return _with_earlier(numbered, totals).withColumns(sums).drop("_q_mid", "_q_pid", *[f"_q_{c}" for c in cols])
