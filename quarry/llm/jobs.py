@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, hilbert_shards, packing, quality_classifier, quality_rules, simhash_dedup, token_counts, token_files, toxicity
+from quarry.llm import decontamination, hilbert_shards, packing, quality_classifier, quality_rules, simhash_dedup, source_mix, token_alignment, token_counts, token_files, toxicity
+from quarry.llm.common import stored
 from quarry.session import job_folder
 from quarry.sources.tables import load_table
 
@@ -18,6 +19,10 @@ REJECT_BELOW = 0.3
 PACKING_END_ID = 0
 FILE_END_ID = 2
 SHARDS = 40
+#: Weights of the sources in order, the size of the mix relative to all documents, and how often a source may be used.
+MIX_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MIX_EPOCHS = 2
 
 
 def vocabulary_file() -> str:
@@ -91,3 +96,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard of every document along a Hilbert curve over language, source and size."""
     sharded = hilbert_shards.shard_documents(load_table(spark, data_dir, "documents"), SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.alignment_report(spark, load_table(spark, data_dir, "documents"), vocabulary_file(), pieces)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+    return source_mix.mix(stored(docs, "document-sizes"), MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS).select("doc_id", "size", "source_size", "target", "taken")
