@@ -1,12 +1,14 @@
-"""Exact k-nearest-neighbour search as a blocked join.
+"""Exact k-nearest-neighbour search that skips distant cells.
 
-Both sides are hashed into blocks sized so one block pair fits a task
-comfortably.  Each query block meets each reference block in one
-``cogroup().applyInPandas`` call, where NumPy computes the distances in
-bounded chunks and keeps only the k best references per query (ties broken
-by reference id).  A final window per query merges the per-block candidates
-(k per reference block).  Memory per task is bounded by the block size, and
-no pair of rows is ever emitted as a row.
+The space is cut into cells of a few thousand references each (``cells``).
+Every query first meets the references of its own cell; its k-th distance there
+then limits the search.  Only cells that come within that distance are looked
+at in a second step, so the work grows with the number of queries, not with
+queries times references.  Ties in distance go to the smaller reference id.
+
+Queries and references of a cell meet in ``cogroup().applyInPandas``.  A cell
+that many queries want is dealt to several tasks, so memory per task is bounded
+and no pair of rows is ever emitted as a row unless it may be among the nearest.
 
 Only distinct feature vectors are compared, with the k smallest ids of each,
 so features with few values cost no more on a larger table.
@@ -14,94 +16,62 @@ so features with few values cost no more on a larger table.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint
+from quarry.operators import cells
+from quarry.session import checkpoint, ship_by_value
+
+ship_by_value(sys.modules[__name__])
 
 METRICS = ("manhattan", "euclidean", "chebyshev")
-BLOCK_ROWS = 20000
+BLOCK_ROWS = 2000
+QUERIES_PER_TASK = 20_000
 TIE_DIGITS = 9
 CHUNK_CELLS = 2_000_000
 
 
-def _distances(q: np.ndarray, r: np.ndarray, metric: str) -> np.ndarray:
-    diff = np.abs(q[:, None, :] - r[None, :, :])
-    if metric == "manhattan":
-        return diff.sum(axis=2)
-    if metric == "euclidean":
-        return np.sqrt((diff * diff).sum(axis=2))
-    if metric == "chebyshev":
-        return diff.max(axis=2)
-    raise ValueError(metric)
-
-
-def _nan_euclidean(q: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Euclidean distance over coordinates present in both rows, scaled by
-    sqrt(total / shared); NaN when no coordinate is shared."""
-    d = q.shape[1]
-    qm, rm = ~np.isnan(q), ~np.isnan(r)
-    q0, r0 = np.where(qm, q, 0.0), np.where(rm, r, 0.0)
-    both = qm[:, None, :] & rm[None, :, :]
-    diff = np.where(both, q0[:, None, :] - r0[None, :, :], 0.0)
-    shared = both.sum(axis=2)
-    sq = (diff * diff).sum(axis=2)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(shared > 0, np.sqrt(sq * d / shared), np.nan)
-
-
-def _top_k(dist: np.ndarray, ids: np.ndarray, k: int):
-    """Per row of ``dist``: indices of the k smallest distances, ties by id."""
-    out = []
-    n = dist.shape[1]
-    kk = min(k, n)
-    for row in dist:
-        valid = ~np.isnan(row)
-        if valid.sum() == 0:
-            out.append(np.array([], dtype=int))
-            continue
-        # Distances equal up to rounding error tie, and ties go to the smaller id.
-        vals = np.where(valid, np.round(row, TIE_DIGITS), np.inf)
-        if kk < n:
-            cut = np.partition(vals, kk - 1)[kk - 1]
-            cand = np.nonzero(vals <= cut)[0]
+def distances(q: np.ndarray, r: np.ndarray, metric: str) -> np.ndarray:
+    """Distances of all rows of ``q`` to all rows of ``r``, one feature after the other.
+
+    ``nan_euclidean`` uses the coordinates that both rows have, scaled by
+    sqrt(total / shared), and is NaN where they share none.
+    """
+    total = np.zeros((len(q), len(r)))
+    shared = np.zeros((len(q), len(r))) if metric == "nan_euclidean" else None
+    for a, b in zip(q.T, r.T):
+        apart = np.abs(a[:, None] - b[None, :])
+        if metric == "manhattan":
+            total += apart
+        elif metric == "chebyshev":
+            total = np.where(np.isnan(apart), np.nan, np.maximum(total, apart))
+        elif metric == "euclidean":
+            total += apart * apart
+        elif metric == "nan_euclidean":
+            shared += ~np.isnan(apart)
+            total += np.nan_to_num(apart) ** 2
         else:
-            cand = np.nonzero(valid)[0]
-        order = np.lexsort((ids[cand], vals[cand]))
-        out.append(cand[order][:kk])
-    return out
-
-
-def _block_search(features: Sequence[str], k: int, metric: str, exclude_self: bool):
-    cols = list(features)
-
-    def run(key, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"q_id": [], "r_id": [], "distance": []})
-        qx = q[cols].to_numpy(dtype="float64")
-        rx = r[cols].to_numpy(dtype="float64")
-        q_ids = q["_q_id"].to_numpy()
-        r_ids = r["_r_id"].to_numpy()
-        chunk = max(1, CHUNK_CELLS // max(1, len(r)))
-        out_q, out_r, out_d = [], [], []
-        for start in range(0, len(q), chunk):
-            qs = qx[start : start + chunk]
-            dist = _nan_euclidean(qs, rx) if metric == "nan_euclidean" else _distances(qs, rx, metric)
-            if exclude_self:
-                same = q_ids[start : start + chunk][:, None] == r_ids[None, :]
-                dist = np.where(same, np.nan, dist)
-            for i, idx in enumerate(_top_k(dist, r_ids, k)):
-                out_q.extend([q_ids[start + i]] * len(idx))
-                out_r.extend(r_ids[idx].tolist())
-                out_d.extend(dist[i, idx].tolist())
-        return pd.DataFrame({"q_id": out_q, "r_id": out_r, "distance": out_d})
+            raise ValueError(metric)
+    if metric == "nan_euclidean":
+        return np.sqrt(np.where(shared > 0, total * q.shape[1] / np.maximum(shared, 1), np.nan))
+    return np.sqrt(total) if metric == "euclidean" else total
+
 
-    return run
+def smallest(dist: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the k smallest cells of each row of ``dist``; ties go to the first column, NaN is never taken."""
+    # distances equal up to rounding error tie
+    values = np.where(np.isnan(dist), np.inf, np.round(dist, TIE_DIGITS))
+    limit = np.partition(values, k - 1, axis=1)[:, k - 1] if k < values.shape[1] else np.full(len(values), np.inf)
+    rows, columns = np.nonzero((values <= limit[:, None]) & np.isfinite(values))
+    order = np.lexsort((columns, values[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], columns[place < k]
 
 
 def nearest_neighbors(
@@ -114,72 +84,148 @@ def nearest_neighbors(
     metric: str = "euclidean",
     exclude_self: bool = False,
     block_rows: int = BLOCK_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The k references nearest to each query row: (q_id, r_id, distance, rank).
 
     ``metric`` is manhattan, euclidean, chebyshev or nan_euclidean (distance
     over shared present coordinates, for imputation).  Ties go to the smaller
     reference id.  ``exclude_self`` skips a reference with the query's id.
+    ``carry`` names reference columns that come along with each neighbour.
+    Without nan_euclidean, rows with a missing coordinate have no neighbours
+    and are none.  ``block_rows`` is the size of a cell.
     """
-    ref = _nearest_copies(ref, ref_id, features, k + exclude_self)
+    if metric != "nan_euclidean":
+        query, ref = query.na.drop(subset=list(features)), ref.na.drop(subset=list(features))
+    ref = _nearest_copies(ref, ref_id, features, k + exclude_self, carry)
     if not exclude_self and metric != "nan_euclidean":
         # equal queries have equal neighbours: search each distinct vector once
         named = checkpoint(query.select(F.col(query_id).alias("_q_own"), *[F.col(c).cast("double").alias(c) for c in features]))
         distinct = named.groupBy(*features).agg(F.min("_q_own").alias(query_id))
-        found = _search(checkpoint(distinct), ref, query_id, ref_id, features, k, metric, False, block_rows)
+        found = _search(checkpoint(distinct), ref, query_id, ref_id, features, k, metric, False, block_rows, carry)
         owners = named.join(distinct.withColumnRenamed(query_id, "q_id"), list(features)).select("_q_own", "q_id")
-        return owners.join(found, "q_id").select(F.col("_q_own").alias("q_id"), "r_id", "distance", "rank")
-    return _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows)
+        return owners.join(found, "q_id").select(F.col("_q_own").alias("q_id"), "r_id", "distance", "rank", *carry)
+    return _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows, carry)
 
 
-def _nearest_copies(ref: DataFrame, ref_id: str, features: Sequence[str], k: int) -> DataFrame:
+def _nearest_copies(ref: DataFrame, ref_id: str, features: Sequence[str], k: int, carry: Sequence[str]) -> DataFrame:
     """Of rows with equal features, the ``k`` with the smallest ids: the others
     can't be among the k nearest of any query.  A hot vector is thinned in 64
     parts first."""
     part = F.pmod(F.xxhash64(ref_id), F.lit(64))
-    rows = ref.select(ref_id, *features)
+    rows = ref.select(ref_id, *features, *carry)
     for keys in ([*features, part], list(features)):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(ref_id))
         rows = rows.withColumn("_q_place", place).where(F.col("_q_place") <= k).drop("_q_place")
     return checkpoint(rows)
 
 
-def _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows) -> DataFrame:
-    n_q, n_r = query.count(), ref.count()
-    parallel = query.sparkSession.sparkContext.defaultParallelism
-    nb_q = max(1, min(math.ceil(n_q / 500), max(math.ceil(n_q / block_rows), parallel)))
-    nb_r = max(1, math.ceil(n_r / block_rows))
-    feats = [F.col(c).cast("double").alias(c) for c in features]
-    q = query.select(F.col(query_id).alias("_q_id"), *feats).withColumn(
-        "qb", F.pmod(F.xxhash64("_q_id"), F.lit(nb_q))
-    ).withColumn("rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nb_r - 1).cast("long"))))
-    r = ref.select(F.col(ref_id).alias("_r_id"), *feats).withColumn(
-        "rb", F.pmod(F.xxhash64("_r_id"), F.lit(nb_r))
-    ).withColumn("qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nb_q - 1).cast("long"))))
-    id_type_q = dict(query.dtypes)[query_id]
-    id_type_r = dict(ref.dtypes)[ref_id]
-    schema = f"q_id {id_type_q}, r_id {id_type_r}, distance double"
-    cands = q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(
-        _block_search(features, k, metric, exclude_self), schema
-    )
+class _Space:
+    """The cells of a set of references, for the features that all of them have."""
+
+    def __init__(self, refs: DataFrame, features: list[str], least: int, block_rows: int):
+        self.features = features
+        counts = refs.agg(F.count(F.lit(1)), *[F.count(c) for c in features]).collect()[0]
+        n, complete = counts[0], [i for i, c in enumerate(counts[1:]) if c == counts[0]]
+        self.complete = complete
+        wanted = min(cells.MOST_CELLS, -(-n // block_rows))
+        sample = np.empty((0, len(complete)))
+        if wanted > 1:
+            share = min(1.0, wanted * cells.SAMPLES_PER_CELL / n)
+            picked = refs.where(F.pmod(F.xxhash64("_r_id", F.lit("cells")), F.lit(1 << 30)) < int(share * (1 << 30)))
+            sample = picked.select(*[features[i] for i in complete]).toPandas().to_numpy(dtype="float64")
+        self.tree = cells.build(sample, wanted)
+        self.one = len(self.tree.feature) == 1
+        if not self.one:
+            filled = self.with_cell(refs).groupBy("cell").count().collect()  # one row per cell
+            self.tree = self.tree.merged({r["cell"]: r["count"] for r in filled}, least)
+            self.one = self.tree.feature[0] < 0
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the cell of each row."""
+        if self.one:
+            return rows.withColumn("cell", F.lit(0).cast("long"))
+        tree, names = rows.sparkSession.sparkContext.broadcast(self.tree), [self.features[i] for i in self.complete]
+
+        @F.pandas_udf("long")
+        def cell(points: pd.DataFrame) -> pd.Series:
+            return pd.Series(tree.value.cell_of(points.to_numpy(dtype="float64")))
+
+        return rows.withColumn("cell", cell(F.struct(*names)))
+
+    def other_cells(self, queries: DataFrame, metric: str) -> DataFrame:
+        """One row of ``queries`` (with cell and reach) for every other cell within reach."""
+        tree, features, complete = queries.sparkSession.sparkContext.broadcast(self.tree), self.features, self.complete
+
+        def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                points = batch[features].to_numpy(dtype="float64")
+                reach = batch["reach"].to_numpy() + 2 * 10.0**-TIE_DIGITS
+                if metric == "nan_euclidean":  # at most the query's own coordinates are shared
+                    reach = reach * np.sqrt((~np.isnan(points)).sum(axis=1) / len(features))
+                row, cell = tree.value.within(points[:, complete], reach, metric.removeprefix("nan_"))
+                other = cell != batch["cell"].to_numpy()[row]
+                yield batch.iloc[row[other]].assign(cell=cell[other])
+
+        return queries.mapInPandas(spread, queries.schema)
+
+
+def _meet(queries: DataFrame, refs: DataFrame, features: list[str], k: int, metric: str, exclude_self: bool, carry: Sequence[str]) -> DataFrame:
+    """The k nearest references of each query within the cell that both name, none beyond its reach."""
+    load = F.ceil(F.count(F.lit(1)) / F.lit(QUERIES_PER_TASK)).cast("int").alias("parts")
+    loads = F.broadcast(checkpoint(queries.groupBy("cell").agg(load)))  # one row per cell
+    dealt = queries.join(loads, "cell").withColumn("part", F.pmod(F.xxhash64("_q_id"), F.col("parts")).cast("int")).drop("parts")
+    copies = refs.join(loads, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    types = dict(queries.dtypes) | dict(refs.dtypes)
+    schema = ", ".join([f"q_id {types['_q_id']}", f"r_id {types['_r_id']}", "distance double", *[f"{c} {types[c]}" for c in carry]])
+
+    def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        r = r.sort_values("_r_id", kind="stable", ignore_index=True)
+        qx, rx = (frame[features].to_numpy(dtype="float64") for frame in (q, r))
+        chunk, found = max(1, CHUNK_CELLS // max(1, len(r))), []
+        for start in range(0, len(q) if len(r) else 0, chunk):
+            part = slice(start, start + chunk)
+            dist = distances(qx[part], rx, metric)
+            if exclude_self:
+                dist[q["_q_id"].to_numpy()[part, None] == r["_r_id"].to_numpy()[None, :]] = np.nan
+            rows, columns = smallest(dist, k)
+            near = np.round(dist[rows, columns], TIE_DIGITS) <= np.round(q["reach"].to_numpy()[part][rows], TIE_DIGITS)
+            found.append((rows[near] + start, columns[near], dist[rows[near], columns[near]]))
+        rows, columns, dist = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int), np.empty(0))
+        out = r.iloc[columns][["_r_id", *carry]].rename(columns={"_r_id": "r_id"}).reset_index(drop=True)
+        return out.assign(q_id=q["_q_id"].to_numpy()[rows], distance=dist)[["q_id", "r_id", "distance", *carry]]
+
+    return dealt.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part")).applyInPandas(search, schema)
+
+
+def _search(query, ref, query_id, ref_id, features, k, metric, exclude_self, block_rows, carry) -> DataFrame:
+    features = list(features)
+    coordinates = [F.col(c).cast("double").alias(c) for c in features]
+    refs = ref.select(F.col(ref_id).alias("_r_id"), *coordinates, *carry)
+    space = _Space(refs, features, k + exclude_self, block_rows)
+    refs = space.with_cell(refs)
+    queries = space.with_cell(query.select(F.col(query_id).alias("_q_id"), *coordinates))
+    found = _meet(queries.withColumn("reach", F.lit(float("inf"))), refs, features, k, metric, exclude_self, carry)
+    if not space.one:
+        found = checkpoint(found)
+        reach = F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("reach")
+        limits = found.groupBy(F.col("q_id").alias("_q_id")).agg(reach)
+        limited = queries.join(limits, "_q_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+        visits = checkpoint(space.other_cells(limited, metric))
+        found = found.unionByName(_meet(visits, refs, features, k, metric, exclude_self, carry))
     w = Window.partitionBy("q_id").orderBy(F.round("distance", TIE_DIGITS), "r_id")
-    if nb_r == 1:
-        return cands.withColumn("rank", F.row_number().over(w).cast("int"))
-    return cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select("q_id", "r_id", "distance", "rank", *carry)
 
 
 def vote(neighbours: DataFrame, labels: DataFrame, ref_id: str, label: str, ks: Sequence[int]) -> DataFrame:
+    """``count_votes`` for neighbours whose labels are in a table of their own."""
+    return count_votes(neighbours.join(labels.select(F.col(ref_id).alias("r_id"), F.col(label)), "r_id"), label, ks)
+
+
+def count_votes(neighbours: DataFrame, label: str, ks: Sequence[int]) -> DataFrame:
     """Majority vote of the first k neighbours for each k in ``ks``; vote ties
     go to the smaller label.  Returns (q_id, k, prediction)."""
-    joined = neighbours.join(labels.select(F.col(ref_id).alias("r_id"), F.col(label).alias("_lab")), "r_id")
-    per_k = joined.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks]))).where(F.col("rank") <= F.col("k"))
-    counts = per_k.groupBy("q_id", "k", "_lab").agg(F.count(F.lit(1)).alias("n"))
+    per_k = neighbours.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks]))).where(F.col("rank") <= F.col("k"))
+    counts = per_k.groupBy("q_id", "k", F.col(label).alias("_lab")).agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("q_id", "k").agg(F.min(F.struct((-F.col("n")).alias("m"), F.col("_lab").alias("lab"))).alias("b"))
     return best.select("q_id", F.col("k").cast("int"), F.col("b.lab").alias("prediction"))
-
-
-import sys as _sys
-
-from quarry.session import ship_by_value as _ship
-
-_ship(_sys.modules[__name__])

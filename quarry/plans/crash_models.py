@@ -93,8 +93,8 @@ def knn_votes(std: DataFrame, metric: str, ks, queries: str = "test") -> DataFra
     at the largest k serves them all."""
     train = _split(std, "train")
     q = _split(std, queries)
-    nn = neighbors.nearest_neighbors(q, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(ks), metric)
-    votes = neighbors.vote(nn, train, "crash_record_id", "target", ks)
+    nn = neighbors.nearest_neighbors(q, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(ks), metric, carry=["target"])
+    votes = neighbors.count_votes(nn, "target", ks)
     return votes.join(q.select(F.col("crash_record_id").alias("q_id"), "target"), "q_id")
 
 
@@ -167,8 +167,8 @@ def evaluate_approach_rows(pair: DataFrame, std: DataFrame, spark: SparkSession)
         nb[name] = {r["metric"]: r["value"] for r in rows}
     best_nb = max(NB_ORDER, key=lambda n: (nb[n]["accuracy"], -NB_ORDER.index(n)))
     train, test = _split(pair, "train"), _split(pair, "test")
-    nn = neighbors.nearest_neighbors(test, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(APPROACH_K), "euclidean")
-    votes = neighbors.vote(nn, train, "crash_record_id", "target", APPROACH_K).join(
+    nn = neighbors.nearest_neighbors(test, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(APPROACH_K), "euclidean", carry=["target"])
+    votes = neighbors.count_votes(nn, "target", APPROACH_K).join(
         test.select(F.col("crash_record_id").alias("q_id"), "target"), "q_id"
     )
     per_k = {r["k"]: r for r in evaluate.binary_metrics(votes, by=["k"]).groupBy("k").pivot("metric").agg(F.first("value")).collect()}
@@ -231,9 +231,9 @@ def baseline_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates.append(best_lr)
     best_knn = None
     for metric in KNN_METRICS:
-        nn = neighbors.nearest_neighbors(test, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(ODD_K), metric)
+        nn = neighbors.nearest_neighbors(test, train, "crash_record_id", "crash_record_id", PAIR_FEATURES, max(ODD_K), metric, carry=["target"])
         votes = checkpoint(
-            neighbors.vote(nn, train, "crash_record_id", "target", ODD_K).join(
+            neighbors.count_votes(nn, "target", ODD_K).join(
                 test.select(F.col("crash_record_id").alias("q_id"), "target"), "q_id"
             )
         )

@@ -33,8 +33,8 @@ def _accuracy(pred: DataFrame) -> float:
 def nb_knn_scores(train: DataFrame, test: DataFrame, features: list[str], id_col: str, k: int = 5) -> tuple[float, float]:
     """Test accuracy of Gaussian naive Bayes and of a k-nearest-neighbour vote."""
     nb = classify.GaussianNB(features, "target").fit(train).transform(test)
-    nn = neighbors.nearest_neighbors(test, train, id_col, id_col, features, k, "euclidean")
-    votes = neighbors.vote(nn, train, id_col, "target", [k]).join(test.select(F.col(id_col).alias("q_id"), "target"), "q_id")
+    nn = neighbors.nearest_neighbors(test, train, id_col, id_col, features, k, "euclidean", carry=["target"])
+    votes = neighbors.count_votes(nn, "target", [k]).join(test.select(F.col(id_col).alias("q_id"), "target"), "q_id")
     return _accuracy(nb), _accuracy(votes)
 
 
