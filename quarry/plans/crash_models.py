@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import classify, evaluate, neighbors
+from quarry.operators import classify, evaluate, neighbors, perceptron
 from quarry.plans.crashes import PAIR_FEATURES, prepared_pair, standardised_pair
 from quarry.session import checkpoint, job_folder
 from quarry.sources import write_table
@@ -18,6 +18,7 @@ from quarry.sources import write_table
 KNN_METRICS = ["manhattan", "euclidean", "chebyshev"]
 ODD_K = list(range(1, 20, 2))
 APPROACH_K = [1, 5, 10, 15, 20, 25]
+MLP_SETTING = perceptron.Setting((16,), 0.5, "constant", 500)
 NB_ORDER = ["gaussian", "multinomial", "bernoulli"]
 
 
@@ -202,11 +203,18 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.predict(model, _split(pair, "test"), PAIR_FEATURES).select("crash_record_id", "target", "prediction", "probability")
 
 
+def fit_perceptrons(std: DataFrame, settings: list[perceptron.Setting]) -> dict[perceptron.Setting, perceptron.Model]:
+    """Perceptron classifiers trained together on the train rows of a standardised pair."""
+    return perceptron.fit(_split(std, "train"), F.array(*PAIR_FEATURES), "target", perceptron.CLASSIFIER, settings)
+
+
 def mlp_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perceptron with a sigmoid hidden layer trained by gradient descent at rate 0.5."""
+    """Perceptron with a sigmoid hidden layer trained by stochastic gradient descent at a constant rate of 0.5."""
     std = standardised_pair(spark, data_dir)
-    model = classify.mlp(_split(std, "train"), PAIR_FEATURES, "target", (16,), 0.5, 500)
-    return classify.predict(model, _split(std, "test"), PAIR_FEATURES).select("crash_record_id", "target", "prediction", "probability")
+    model = fit_perceptrons(std, [MLP_SETTING])[MLP_SETTING]
+    test = _split(std, "test")
+    scored = test.withColumn("probability", perceptron.predictions(test, [model], F.array(*PAIR_FEATURES))[0])
+    return scored.select("crash_record_id", "target", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
 
 
 def baseline_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cyclic import TWO_PI
 from quarry.functions.dates import parse_crash_date
-from quarry.operators import classify, encode, evaluate, impute, neighbors, outliers, sampling, scale, select
+from quarry.operators import classify, encode, evaluate, impute, neighbors, outliers, perceptron, sampling, scale, select
+from quarry.operators.ordering import global_rank
+from quarry.plans import crash_models
 from quarry.plans import crashes as crash_jobs
 from quarry.plans import flights as flight_jobs
 from quarry.plans.crashes import PAIR_FEATURES as CRASH_FEATURES
@@ -20,6 +22,10 @@ from quarry.session import checkpoint, job_folder
 from quarry.sources import write_table
 
 DEPTHS = [2, 4, 6, 8, 10, 12, 16, 20, 25, 30]
+MLP_GRID = [
+    perceptron.Setting((16,), rate, schedule, limit)
+    for schedule in perceptron.SCHEDULES for rate in (0.5, 0.05, 0.005, 0.0005) for limit in (500, 1000, 1500, 2000, 2500)
+]
 
 
 def _split(df: DataFrame, name: str) -> DataFrame:
@@ -87,11 +93,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss per iteration of the perceptron classifier on the crash pair."""
-    std = crash_jobs.standardised_pair(spark, data_dir)
-    model = classify.mlp(_split(std, "train"), CRASH_FEATURES, "target", (16,), 0.5, 200)
-    summary = model.summary() if callable(model.summary) else model.summary
-    history = summary.objectiveHistory
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
+    model = crash_models.fit_perceptrons(crash_jobs.standardised_pair(spark, data_dir), [crash_models.MLP_SETTING])[crash_models.MLP_SETTING]
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(model.losses)], "iteration int, loss double")
 
 
 def overfitting_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +110,8 @@ def overfitting_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out grids of logistic regression (penalty x iterations), trees
-    (criterion x depth) and perceptrons (rate x iterations) on the standardised
-    crash pair; the best trial per family by the grid-order rule."""
+    (criterion x depth) and perceptrons (schedule x rate x iterations) on the
+    standardised crash pair; the best trial per family by the grid-order rule."""
     std = crash_jobs.standardised_pair(spark, data_dir)
     train, test = _split(std, "train"), _split(std, "test")
     trials = []
@@ -120,10 +123,11 @@ def grid_study(spark: SparkSession, data_dir: str) -> DataFrame:
         for depth in DEPTHS:
             m = classify.decision_tree(train, CRASH_FEATURES, "target", criterion, depth)
             trials.append({"family": "decision_tree", "setting": f"criterion={criterion} depth={depth}", "accuracy": _accuracy(classify.predict(m, test, CRASH_FEATURES))})
-    for rate in (0.5, 0.05, 0.005):
-        for iters in (100, 300):
-            m = classify.mlp(train, CRASH_FEATURES, "target", (16,), rate, iters)
-            trials.append({"family": "mlp", "setting": f"rate={rate} max_iter={iters}", "accuracy": _accuracy(classify.predict(m, test, CRASH_FEATURES))})
+    models = crash_models.fit_perceptrons(std, MLP_GRID)
+    made = perceptron.predictions(test, [models[s] for s in MLP_GRID], F.array(*CRASH_FEATURES))
+    right = F.transform(made, lambda p: ((p > 0.5).cast("int") == F.col("target")).cast("double"))
+    shares = test.select(F.posexplode(right).alias("place", "right")).groupBy("place").agg(F.avg("right").alias("share")).orderBy("place").collect()
+    trials += [{"family": "mlp", "setting": str(s), "accuracy": r["share"]} for s, r in zip(MLP_GRID, shares)]
     rows = []
     for family in ("logistic_regression", "decision_tree", "mlp"):
         fam = [t for t in trials if t["family"] == family]
@@ -132,15 +136,21 @@ def grid_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, setting string, accuracy double, is_best boolean")
 
 
+def with_folds(df: DataFrame, target: str, key: str, folds: int) -> DataFrame:
+    """Add ``fold``: a fixed random deal of the rows that gives every fold the same share of each class."""
+    dealt = global_rank(df, [target, F.xxhash64(key), key], "fold")
+    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int"))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated grid search of decision trees on the crash
     training rows; the mean accuracy of every setting and the chosen one."""
     train = _split(crash_jobs.prepared_pair(spark, data_dir), "train")
-    data = classify.assemble(train, CRASH_FEATURES).withColumn("label", F.col("target").cast("double"))
+    data = checkpoint(classify.assemble(with_folds(train, "target", "crash_record_id", 5), CRASH_FEATURES).withColumn("label", F.col("target").cast("double")))
     dt = DecisionTreeClassifier(featuresCol="features", labelCol="label", seed=42, maxBins=64)
-    grid = ParamGridBuilder().addGrid(dt.impurity, ["entropy", "gini"]).addGrid(dt.maxDepth, [2, 4, 6, 8]).build()
+    grid = ParamGridBuilder().addGrid(dt.impurity, ["entropy", "gini"]).addGrid(dt.maxDepth, DEPTHS).build()
     cv = CrossValidator(
-        estimator=dt, estimatorParamMaps=grid, numFolds=5, seed=42,
+        estimator=dt, estimatorParamMaps=grid, numFolds=5, foldCol="fold", parallelism=8,
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
     ).fit(data)
     best = max(range(len(grid)), key=lambda i: (cv.avgMetrics[i], -i))

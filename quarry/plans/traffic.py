@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import traffic_slot
 from quarry.functions.tokens import coerce_number
-from quarry.operators import autoregression, forecast, timeseries
+from quarry.operators import autoregression, forecast, perceptron, timeseries
 from quarry.session import checkpoint, job_folder
 from quarry.sources import load_table, write_table
 
@@ -20,6 +20,12 @@ KEY = "site_id"
 COUNTS = ["CarCount", "BikeCount", "BusCount", "TruckCount", "Total"]
 BUCKET_SUMS = {"CarCount": "car", "BikeCount": "bike", "BusCount": "bus", "TruckCount": "truck", "Total": "total"}
 ARIMA_ORDERS = [(p, d, q) for d in (0, 1, 2) for p in (1, 2, 3, 5, 7, 10) for q in (0, 1, 3, 5, 7)]
+#: Past hours that a perceptron sees, and the shapes, rates and epoch limits it is tuned over.
+MLP_WINDOW = 10
+MLP_SETTINGS = [
+    perceptron.Setting(hidden, rate, "constant", limit)
+    for hidden in ((32,), (64,), (64, 32)) for rate in (0.1, 0.01, 0.001) for limit in (500, 1000, 2000)
+]
 ALPHAS = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -204,6 +210,42 @@ def forecast_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.regression_scores(pred, [KEY])
 
 
+def mlp_forecasts(h: DataFrame, settings: list[perceptron.Setting]) -> DataFrame:
+    """Next-value forecasts of one perceptron per setting for all series of ``h`` (site_id, bucket, total, split).
+
+    Returns site_id, split (validate or test), setting, actual and predicted.  The
+    last tenth of each training part is for validation: no network learns from it,
+    and values are scaled by the mean and deviation of what is before it.
+    """
+    past = timeseries.split_in_order(h.where(F.col("split") == "train").select(KEY, "bucket", "total"), KEY, "bucket", 0.9)
+    past = past.withColumn("split", F.when(F.col("split") == "test", "validate").otherwise("train"))
+    parts = past.select(KEY, "bucket", "total", "split").unionByName(h.where(F.col("split") == "test").select(KEY, "bucket", "total", "split"))
+    spread = F.stddev_pop("total")
+    scales = past.where(F.col("split") == "train").groupBy(KEY).agg(F.avg("total").alias("mean"), F.when(spread > 0, spread).otherwise(1.0).alias("spread"))
+    scaled = parts.join(scales, KEY).withColumn("scaled", (F.col("total") - F.col("mean")) / F.col("spread"))
+    windows = checkpoint(timeseries.sliding_windows(scaled, KEY, "bucket", "scaled", MLP_WINDOW).join(scales, KEY))
+    models = perceptron.fit(windows.where(F.col("split") == "train"), F.col("window"), "target", perceptron.REGRESSOR, settings)
+    unseen = windows.where(F.col("split") != "train")
+    made = unseen.select("*", F.posexplode(perceptron.predictions(unseen, [models[s] for s in settings], F.col("window"))).alias("place", "made"))
+    names = F.array(*[F.lit(str(s)) for s in settings])
+    return made.select(
+        KEY, "split", F.get(names, "place").alias("setting"), "place",
+        *[(F.col(c) * F.col("spread") + F.col("mean")).alias(name) for c, name in (("target", "actual"), ("made", "predicted"))],
+    )
+
+
+def forecast_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors of perceptrons that forecast each site's next hourly total, over shapes, rates and epoch limits.
+
+    ``best`` marks the setting with the least error on the site's validation hours.
+    """
+    scores = timeseries.regression_scores(mlp_forecasts(hourly_split(spark, data_dir), MLP_SETTINGS), [KEY, "split", "setting", "place"])
+    validated = scores.where(F.col("split") == "validate").select(KEY, "setting", F.col("rmse").alias("validation_rmse"))
+    first = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("validation_rmse").asc_nulls_last(), "place"))
+    tested = scores.where(F.col("split") == "test").join(validated, [KEY, "setting"], "left")
+    return tested.select(KEY, "setting", "rmse", "mae", "r2", "validation_rmse", (first == 1).alias("best"))
+
+
 def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of all smoothing and ARIMA settings per site, with the setting of least RMSE marked per family."""
     smooth = forecast_exp_smoothing(spark, data_dir).select(KEY, F.lit("smoothing").alias("family"), F.col("alpha").cast("string").alias("setting"), "rmse", "mae", "r2")
