@@ -254,6 +254,29 @@ def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth.unionByName(arima).withColumn("best", place == 1)
 
 
+def prepared_series(s: DataFrame) -> DataFrame:
+    """Half-hour means of each site, smoothed over 15 rows, split in time and scaled by the site's train rows.
+
+    A site's first 14 half hours have no full window and are left out.
+    """
+    half_hours = s.groupBy(KEY, F.window("t", "30 minutes").start.alias("t")).agg(F.avg("Total").alias("mean"))
+    w = Window.partitionBy(KEY).orderBy("t")
+    smoothed = half_hours.select(KEY, "t", F.avg("mean").over(w.rowsBetween(-14, 0)).alias("smoothed"), F.row_number().over(w).alias("_n")).where("_n >= 15")
+    parts = timeseries.split_in_order(smoothed.drop("_n"), KEY, "t", 0.9).drop("_q_i")
+    trained = F.when(F.col("split") == "train", F.col("smoothed"))
+    site = Window.partitionBy(KEY)
+    same = F.min(trained).over(site) == F.max(trained).over(site)
+    scaled = (F.col("smoothed") - F.avg(trained).over(site)) / F.stddev_pop(trained).over(site)
+    return parts.select(KEY, "t", "smoothed", F.when(same, 0.0).when(~same, scaled).alias("scaled"), "split")
+
+
+def traffic_forecast_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared series of every site; the train and test tables are written and read back."""
+    out, folder = checkpoint(prepared_series(traffic_series(spark, data_dir))), job_folder(spark, "traffic_forecast_preparation")
+    parts = [spark.read.schema(out.schema).parquet(write_table(out.where(F.col("split") == name), f"{folder}/{name}")) for name in ("train", "test")]
+    return parts[0].unionByName(parts[1])
+
+
 def preparation_candidates(s: DataFrame) -> DataFrame:
     """Candidate series per site: record or hourly level, trailing mean of 10 or
     15 or none, differencing 0, 1 or 2; records re-numbered after nulls drop."""
