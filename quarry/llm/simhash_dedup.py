@@ -64,25 +64,30 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return fingerprints(text)
 
 
-def connected(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
+def connected(edges: DataFrame) -> DataFrame:
     """(node, label) for the nodes of ``edges`` (a, b): the smallest node of each connected component.
 
-    Nodes take the smallest label around them, then the label of their label,
-    until nothing changes.
+    Every node hands its larger neighbours over to the smallest node around it,
+    then its smaller ones.  Paths shrink by a factor in each round, so even a long
+    chain takes few of them, until only stars around the smallest nodes are left.
+    Each round is written out: plans stay short, and a lost executor costs one round.
     """
-    both = checkpoint(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(most_rounds):
-        seen = labels.select(F.col("node").alias("b"), F.col("label").alias("seen"))
-        near = both.join(seen, "b").groupBy(F.col("a").alias("node")).agg(F.min("seen").alias("seen"))
-        hooked = labels.join(near, "node").select("node", "label", F.least("label", "seen").alias("new"))
-        jump = labels.select(F.col("node").alias("new"), F.col("label").alias("far"))
-        step = checkpoint(hooked.join(jump, "new").select("node", "label", F.least("new", "far").alias("new")))
-        changed = step.where("label <> new").limit(1).count()
-        labels = step.select("node", F.col("new").alias("label"))
-        if not changed:
-            return labels
-    raise RuntimeError("components did not settle; raise most_rounds")
+    pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).where("node <> label").distinct()
+    pairs, before = stored(pairs, "components"), None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, label))")).first()
+        if state == before:
+            break
+        before = state
+        both = pairs.unionByName(pairs.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        least = both.groupBy("node").agg(F.min("label").alias("least")).select("node", F.least("node", "least").alias("least"))
+        # larger neighbours of a node join its smallest
+        large = both.where("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("least").alias("label")).distinct()
+        # so do its smaller ones, and the node itself
+        least = large.groupBy("node").agg(F.min("label").alias("least"))
+        small = large.join(least, "node").select(F.when(F.col("label") == F.col("least"), F.col("node")).otherwise(F.col("label")).alias("node"), F.col("least").alias("label"))
+        pairs = stored(small.distinct(), "components")
+    return pairs.unionByName(pairs.select(F.col("label").alias("node"), "label").distinct())
 
 
 def _bits(first: int, width: int) -> list[int]:
