@@ -26,6 +26,8 @@ MLP_SETTINGS = [
     perceptron.Setting(hidden, rate, "constant", limit)
     for hidden in ((32,), (64,), (64, 32)) for rate in (0.1, 0.01, 0.001) for limit in (500, 1000, 2000)
 ]
+#: Tenths of the train part at which forecasts start to choose a setting.
+VALIDATION_TENTHS = (8, 9)
 ALPHAS = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -180,22 +182,29 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(coef, KEY).select(KEY, "split", "slope", "intercept", "rmse", "mae", "r2")
 
 
+def smoothing_scores(h: DataFrame, key: str = KEY) -> DataFrame:
+    """Errors of the flat forecast of each series' test part from its final smoothed level, for every alpha."""
+    levels = forecast.exp_smoothing_levels(h.where(F.col("split") == "train"), key, "_q_i", "total", ALPHAS)
+    test = h.where(F.col("split") == "test").select(key, F.col("total").cast("double").alias("actual"))
+    scores = timeseries.regression_scores(test.join(levels, key).withColumn("predicted", F.col("level")), [key, "alpha"])
+    return scores.join(levels, [key, "alpha"]).select(key, "alpha", "level", "rmse", "mae", "r2")
+
+
 def forecast_exp_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple exponential smoothing with alpha 0.1 to 0.9; the final training
     level forecasts every test bucket."""
-    h = hourly_split(spark, data_dir)
-    levels = forecast.exp_smoothing_levels(h.where(F.col("split") == "train"), KEY, "_q_i", "total", ALPHAS)
-    test = h.where(F.col("split") == "test").select(KEY, F.col("total").cast("double").alias("actual"))
-    pred = test.join(levels, KEY).withColumn("predicted", F.col("level"))
-    scores = timeseries.regression_scores(pred, [KEY, "alpha"])
-    return scores.join(levels, [KEY, "alpha"]).select(KEY, "alpha", "level", "rmse", "mae", "r2")
+    return smoothing_scores(hourly_split(spark, data_dir))
+
+
+def arima_scores(h: DataFrame, key: str = KEY) -> DataFrame:
+    """Errors of the forecast of each series' test part for every ARIMA order."""
+    pred = autoregression.arima_forecasts(h, key, "bucket", "total", "split", ARIMA_ORDERS)
+    return timeseries.regression_scores(pred, [key, "setting"])
 
 
 def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA forecasts of each site's hourly test totals for a grid of orders, scored."""
-    h = hourly_split(spark, data_dir)
-    pred = autoregression.arima_forecasts(h, KEY, "bucket", "total", "split", ARIMA_ORDERS)
-    return timeseries.regression_scores(pred, [KEY, "setting"])
+    return arima_scores(hourly_split(spark, data_dir))
 
 
 def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,12 +255,38 @@ def forecast_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select(KEY, "setting", "rmse", "mae", "r2", "validation_rmse", (first == 1).alias("best"))
 
 
+def earlier_forecasts(h: DataFrame) -> DataFrame:
+    """The train part of each series cut at earlier forecast starts: ``series`` names site and start.
+
+    Each cut trains on what is before its start and tests on the next tenth.
+    """
+    past = h.where(F.col("split") == "train")
+    cuts = past.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(KEY))).withColumn("_start", F.explode(F.array(*map(F.lit, VALIDATION_TENTHS))))
+    place = F.col("_q_i") * 10
+    return cuts.where(place < (F.col("_start") + 1) * F.col("_n")).select(
+        F.concat_ws(":", KEY, "_start").alias("series"), KEY, "bucket", "total", "_q_i", F.when(place < F.col("_start") * F.col("_n"), "train").otherwise("test").alias("split")
+    )
+
+
 def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test errors of all smoothing and ARIMA settings per site, with the setting of least RMSE marked per family."""
-    smooth = forecast_exp_smoothing(spark, data_dir).select(KEY, F.lit("smoothing").alias("family"), F.col("alpha").cast("string").alias("setting"), "rmse", "mae", "r2")
-    arima = forecast_arima(spark, data_dir).select(KEY, F.lit("arima").alias("family"), "setting", "rmse", "mae", "r2")
-    place = F.row_number().over(Window.partitionBy(KEY, "family").orderBy("rmse", "setting"))
-    return smooth.unionByName(arima).withColumn("best", place == 1)
+    """Test errors of all smoothing, ARIMA and perceptron settings per site, with the best setting of each family.
+
+    The best setting is that of the least mean error over earlier forecasts within
+    the train part; it never sees the test part.
+    """
+    h = hourly_split(spark, data_dir)
+    cuts = checkpoint(earlier_forecasts(h))
+
+    def both(scores, family: str, setting: str) -> DataFrame:
+        named = lambda df, *keys: df.select(*keys, F.col(setting).cast("string").alias("setting"), "rmse", "mae", "r2")
+        site = F.split_part("series", F.lit(":"), F.lit(1)).cast(dict(h.dtypes)[KEY]).alias(KEY)
+        earlier = named(scores(cuts, "series"), site).groupBy(KEY, "setting").agg(F.avg("rmse").alias("validation_rmse"))
+        return named(scores(h), KEY).join(earlier, [KEY, "setting"], "left").withColumn("family", F.lit(family))
+
+    place = F.row_number().over(Window.partitionBy(KEY, "family").orderBy(F.col("validation_rmse").asc_nulls_last(), "setting"))
+    columns = [KEY, "family", "setting", "rmse", "mae", "r2", "validation_rmse", "best"]
+    classic = both(smoothing_scores, "smoothing", "alpha").unionByName(both(arima_scores, "arima", "setting")).withColumn("best", place == 1)
+    return classic.select(*columns).unionByName(forecast_mlp(spark, data_dir).withColumn("family", F.lit("perceptron")).select(*columns))
 
 
 def prepared_series(s: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from quarry.operators import autoregression as ar
+from quarry.operators import timeseries
 from quarry.plans import traffic
 
 
@@ -53,3 +54,24 @@ def test_series_that_follow_each_other(spark):
 def test_study_tries_high_orders(spark, sf0001):
     tried = {r["setting"] for r in traffic.forecast_study(spark, sf0001).where("family = 'arima' and rmse is not null").collect()}
     assert tried >= {f"{p},{d},{q}" for d in (0, 1, 2) for p in (1, 2, 3, 5, 7, 10) for q in (1, 3, 5, 7)}
+
+
+def test_criteria_rest_on_the_same_values(spark):
+    x = planted(500, 0.6, 0.3)
+    df = spark.createDataFrame([(1, i, float(v), "train") for i, v in enumerate(x)], "site int, t int, v double, split string")
+    orders = [(1, 0, 1), (1, 0, 0), (10, 0, 7), (0, 1, 0), (2, 0, 1), (3, 0, 3), (5, 0, 0)]
+    got = {r["setting"]: r for r in ar.arima_diagnostics(df, "site", "t", "v", "split", orders).collect()}
+    start = max(map(ar.first_fitted, orders))
+    assert len(got) == 7 and all(len(ar.fit_arima(x, o, start)["rest"]) == 500 - start for o in orders)
+    assert min(got, key=lambda s: got[s]["bic"]) == "1,0,1"
+    assert max(map(abs, got["1,0,1"]["residual_correlogram"])) < 0.2
+
+
+def test_the_best_setting_never_sees_the_test_part(spark):
+    h = timeseries.split_in_order(spark.range(200).selectExpr("id % 2 as site_id", "id div 2 as bucket", "id * id as total"), "site_id", "bucket", 0.9)
+    cuts = traffic.earlier_forecasts(h).toPandas()
+    last_train = h.where("split = 'train'").toPandas().groupby("site_id").bucket.max()
+    assert set(cuts.series) == {"0:8", "0:9", "1:8", "1:9"}
+    for _, cut in cuts.groupby("series"):
+        train, test = (cut[cut.split == s].bucket for s in ("train", "test"))
+        assert train.max() + 1 == test.min() and test.max() <= last_train[cut.site_id.iloc[0]] and len(test) == 9
