@@ -23,7 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_regular(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the adaptive quality rules of their language and source."""
-    return quality_rules.judge(docs, docs.columns).where("rules.kept").drop("rules")
+    whole = docs.withColumn("document", F.struct(*docs.columns))  # a column may be named like the verdict
+    return quality_rules.judge(whole, ["document"]).where("rules.kept").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
