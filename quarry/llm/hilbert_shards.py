@@ -5,7 +5,7 @@ the minima and maxima of a file are tight in every column and a filter on any
 of them skips most files.  Sorting by one column after the other would only
 do that for the first.
 
-Every column is cut into 16 quantile steps; a fixed table gives the place on the
+Every column is cut into 16 quantile steps, texts by their whole value; a fixed table gives the place on the
 curve of each cell of that grid.  Rows are ranked along the curve and cut into
 runs of equal counts (at most one apart).  Nulls are in the lowest step.
 
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored
+from quarry.operators.ordering import running_totals
 
 BITS = 4
 
@@ -53,11 +54,17 @@ def hilbert_index(cell: tuple[int, ...], bits: int = BITS) -> int:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in its own order; texts by their first six bytes."""
-    if df.schema[name].dataType.typeName() != "string":
-        return F.col(name).cast("double")
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
+def _text_cuts(df: DataFrame, name: str) -> list[str]:
+    """The least text of each quantile step above the lowest, by the whole texts.
+
+    Equal texts are counted first, so a hot value is one row of the running total.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    upto = running_totals(counts, [name], ["n"], "upto_")
+    total = upto.agg(F.max("upto_n")).first()[0] or 1
+    step = F.expr(f"(upto_n - n) * {1 << BITS} div {total}")
+    starts = upto.groupBy(step.alias("step")).agg(F.min(name).alias("least")).where("step > 0")
+    return [r["least"] for r in starts.orderBy("step").collect()]  # at most 15 texts
 
 
 def shard_rows(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -65,13 +72,17 @@ def shard_rows(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame
 
     ``rows`` should be narrow (keys and metadata); it is read more than once.
     """
-    df = rows.withColumns({f"_q_{i}": _number(rows, d) for i, d in enumerate(dimensions)})
     names = [f"_q_{i}" for i in range(len(dimensions))]
+    texts = {c: d for c, d in zip(names, dimensions) if rows.schema[d].dataType.typeName() == "string"}
+    df = rows.withColumns({c: F.col(d) if c in texts else F.col(d).cast("double") for c, d in zip(names, dimensions)})
     steps = [(k + 1) / (1 << BITS) for k in range((1 << BITS) - 1)]
-    cuts = df.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(c, steps, 10000).alias(c) for c in names]).first()
+    cuts = df.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(c, steps, 10000).alias(c) for c in names if c not in texts]).first()
     total = cuts["n"]
     for c in names:
-        above = [F.when(F.col(c) > v, 1).otherwise(0) for v in cuts[c] or []]
+        if c in texts:
+            above = [F.when(F.col(c) >= v, 1).otherwise(0) for v in _text_cuts(rows, texts[c])]
+        else:
+            above = [F.when(F.col(c) > v, 1).otherwise(0) for v in cuts[c] or []]
         df = df.withColumn(c, sum(above, F.lit(0)))
     grid = df.sparkSession.createDataFrame(
         [(*cell, hilbert_index(cell)) for cell in product(range(1 << BITS), repeat=len(names))], ", ".join(f"{c} int" for c in [*names, "_q_curve"])

@@ -138,7 +138,8 @@ def fit(docs: DataFrame, trusted: DataFrame, sample_rows: int = 20000) -> Qualit
     """Train on ``docs`` (doc_id, text) with the good ids in ``trusted`` (doc_id).
 
     At most ``sample_rows`` trusted and as many unlabelled documents are used:
-    those with the lowest hashes of their id.
+    those with the lowest hashes of their id.  An id may have several texts; up to
+    four times ``sample_rows`` texts are used, chosen by hash.
     """
     draw = F.xxhash64("doc_id", F.lit("quality"))
     good = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(draw).limit(sample_rows)
@@ -152,7 +153,8 @@ def fit(docs: DataFrame, trusted: DataFrame, sample_rows: int = 20000) -> Qualit
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(keys), "doc_id")  # at most 2 * sample_rows ids
-        .select("good", features("text").alias("x"))
+        .select(draw.alias("by_id"), F.xxhash64("text").alias("by_text"), "good", features("text").alias("x"))
+        .orderBy("by_id", "by_text", "good")
         .limit(4 * sample_rows)
         .collect()
     )

@@ -5,8 +5,9 @@ text is compared with other texts of the same language and source: mergeable
 quantile sketches give the quartiles of each measure per group, and a text
 outside the fences ``median +/- reach * spread`` is rejected.  The spread is
 twice the distance from the median to the nearer quartile, so junk on one side
-does not widen the fences while it is less than half of the group.  Groups of
-fewer than ``least`` texts use their language's sketch, merged from its sources.
+does not widen the fences while it is less than half of the group.  A small group
+says little about itself, so its fences are averaged with those of its language
+(the merged sketches of all its sources), which count as much as ``prior`` texts.
 
 Two base rules hold everywhere: a text needs 50 words, and at most half of its
 words may lie in repeated three-word windows.
@@ -69,7 +70,7 @@ def base_counts(text: Column) -> Column:
     ))
 
 
-def judge(docs: DataFrame, keep: list[str], reach: float = 6.0, least: int = 200) -> DataFrame:
+def judge(docs: DataFrame, keep: list[str], reach: float = 6.0, prior: int = 200) -> DataFrame:
     """Judge every row of ``docs`` (text, lang, source and more).
 
     Returns the columns ``keep`` with a struct ``rules``: the counts,
@@ -88,12 +89,18 @@ def judge(docs: DataFrame, keep: list[str], reach: float = 6.0, least: int = 200
     by_lang = groups.groupBy("g_lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
 
     def fences(measure: str) -> Column:
-        chosen = F.when(F.col("n") >= least, F.col(measure)).otherwise(F.col(f"{measure}_lang"))
-        q = F.kll_sketch_get_quantile_double(chosen, F.array(*[F.lit(x) for x in (0.25, 0.5, 0.75)]))
-        middle = lambda q: F.get(q, F.lit(1))
-        half = lambda q: F.least(middle(q) - F.get(q, F.lit(0)), F.get(q, F.lit(2)) - middle(q))
-        spread = lambda q: F.greatest(2 * half(q), F.lit(MEASURES[measure][1]))
-        return let(q, lambda q: F.struct((middle(q) - reach * spread(q)).alias("low"), (middle(q) + reach * spread(q)).alias("high")))
+        def shape(sketch: Column) -> Column:
+            """Median and spread of a sketch."""
+            q = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(x) for x in (0.25, 0.5, 0.75)]))
+            half = lambda q: F.least(q[1] - q[0], q[2] - q[1])
+            return let(q, lambda q: F.struct(q[1].alias("middle"), F.greatest(2 * half(q), F.lit(MEASURES[measure][1])).alias("spread")))
+
+        def fence(own: Column, lang: Column, side: int) -> Column:
+            edge = lambda s: s["middle"] + side * reach * s["spread"]
+            return (F.col("n") * edge(own) + prior * edge(lang)) / (F.col("n") + prior)
+
+        both = F.struct(shape(F.col(measure)).alias("own"), shape(F.col(f"{measure}_lang")).alias("lang"))
+        return let(both, lambda b: F.struct(fence(b["own"], b["lang"], -1).alias("low"), fence(b["own"], b["lang"], 1).alias("high")))
 
     l = by_lang.withColumnRenamed("g_lang", "l_lang")
     limits = groups.join(l, F.col("g_lang").eqNullSafe(F.col("l_lang"))).select(

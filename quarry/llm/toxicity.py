@@ -92,12 +92,12 @@ def train(bags: list[list[list[int]]], toxic: np.ndarray, start: np.ndarray, ste
     return float(w[0]), w[1:]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000, vocabulary: int = 4000) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000) -> ToxicityModel | None:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1).
 
-    The ``vocabulary`` features whose share among toxic documents stands out
-    most are counted in Spark; only the sentences that hold one of them come
-    to the driver.
+    Features whose share among toxic documents stands out are found in Spark;
+    only the sentences that hold one of them come to the driver.  An id may have
+    several texts; up to four times ``sample_rows`` texts are used, chosen by hash.
     """
     keys = (
         labels.where("doc_id is not null and toxic is not null")
@@ -124,7 +124,6 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000, vocabulary
         .select("f", F.log(share1 / share0).alias("w"), ((share1 - share0) / F.sqrt((share1 + share0) * (1.0 / n1 + 1.0 / (n0 + 1)))).alias("z"))
         .where((F.col("w") > 1) & (F.col("z") > 2) & (F.col("n1") >= LEAST_SHARE * n1))
         .orderBy(F.desc("z"), "f")
-        .limit(vocabulary)
         .collect()
     )
     if not best:
@@ -139,7 +138,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20000, vocabulary
 
         return texts.map(one)
 
-    rows = [r for r in sample.select("toxic", known_sentences("text").alias("bag")).limit(4 * sample_rows).collect() if r["bag"]]
+    draw = [F.xxhash64("doc_id", F.lit("toxicity")).alias("by_id"), F.xxhash64("text").alias("by_text")]
+    found = sample.select(*draw, "toxic", known_sentences("text").alias("bag")).orderBy("by_id", "by_text").limit(4 * sample_rows)
+    rows = [r for r in found.collect() if r["bag"]]
     toxic, weights = np.array([r["toxic"] == 1 for r in rows]), np.array([min(r["w"], 4.0) for r in best])
     bags = [r["bag"] for r in rows]
     bias, weights = train(bags, toxic, weights)

@@ -169,6 +169,18 @@ def test_shards_have_equal_counts_and_narrow_ranges(spark):
     assert (out.groupby("shard")["size"].agg(lambda s: s.max() - s.min()) < 200).mean() > 0.5
 
 
+def test_sources_with_one_prefix_get_narrow_shards(spark):
+    rng = random.Random(17)
+    # made-up addresses; one of them holds a third of the rows
+    sources = ["https://www.example.org/" + "abcdefghijklmnopqrstuvwxyz"[i] for i in range(16)]
+    rows = [(i, "same length", "en", sources[5] if i % 3 == 0 else rng.choice(sources)) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    of = {r[0]: r[3] for r in rows}
+    out = hilbert_shards.shard_documents(docs, 40).toPandas()
+    assert out.groupby("shard")["doc_id"].agg(lambda ids: len({of[i] for i in ids})).mean() < 3
+    assert hilbert_shards.shard_documents(docs.limit(0), 40).count() == 0
+
+
 def test_urls_follow_rules_then_the_list(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x", "http://b.org/q", "http://www.bad.net/p/?utm_source=f#top", "http://bad.net/p?b=2&a=1", "http://bad.net/q", "nothing", None, "http://bad.net", "http://xorg/"]
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1")]

@@ -132,10 +132,26 @@ def test_junk_is_rejected_where_a_source_is_full_of_it(spark):
     junk = {"signs": lambda: prose(rng).replace(" ", "## "), "letters": lambda: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(90))}
     rows = [(f"{s} {i}", make() if i < 40 else prose(rng), "aa", s) for s, make in junk.items() for i in range(100)]
     df = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
-    kept = {r["doc_id"] for r in quality_rules.judge(df, ["doc_id"], least=100).where("rules.kept").collect()}
+    kept = {r["doc_id"] for r in quality_rules.judge(df, ["doc_id"], prior=100).where("rules.kept").collect()}
     assert kept == {f"{s} {i}" for s in junk for i in range(40, 100)}
 
 
+def test_one_more_text_does_not_change_the_law(spark):
+    rng = random.Random(9)
+    # made-up texts with a sign after some words: usual in one source, rare in the language
+    signed = lambda every: " ".join(w + "#" * (i % every == 0) for i, w in enumerate(prose(rng).split()))
+    plain = [(prose(rng), "aa", "plain") for _ in range(600)]
+    signs = [(signed(8), "aa", "signs") for _ in range(201)]
+    probe = (signed(3), "aa", "signs")
+
+    def verdict(n: int) -> bool:
+        rows = [(i, *r) for i, r in enumerate([probe, *signs[: n - 1], *plain])]
+        df = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+        return quality_rules.judge(df, ["doc_id"]).where("doc_id = 0").first()["rules"]["kept"]
+
+    assert verdict(199) == verdict(201)
+
+
 def test_prior_is_the_share_of_good_texts():
     rng = np.random.default_rng(1)
     good, mixed = rng.normal(3, 1, 4000), np.concatenate([rng.normal(3, 1, 2400), rng.normal(-3, 1, 1600)])
