@@ -30,6 +30,12 @@ def parse_day_first_date(c: Column) -> Column:
     return F.coalesce(*[F.try_to_date(t, f) for f in DAY_FIRST_FORMATS])
 
 
+def exact_day_first_date(c: Column) -> Column:
+    """Day-first date written with two, two and four digits and nothing around them; null for other text."""
+    written = c.rlike(r"\A[0-9]{2}([-/])[0-9]{2}\1[0-9]{4}\z")
+    return F.when(written, parse_day_first_date(c))
+
+
 def ntz_epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp."""
     day = F.unix_date(ts.cast("date")).cast("long")

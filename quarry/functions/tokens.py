@@ -11,6 +11,8 @@ UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
 
 # Words read as true: English and Portuguese spellings.
 TRUE_WORDS = ["true", "verdadeiro", "sim", "yes", "y"]
+# Words read as false, in the same languages.
+FALSE_WORDS = ["false", "falso", "nao", "no", "n"]
 
 
 def normalise_text(c: Column) -> Column:
@@ -49,6 +51,20 @@ def binary_flag(c: Column) -> Column:
     )
 
 
+def truth_value(c: Column) -> Column:
+    """Read a boolean-like token as 1 or 0, and as null if it is neither.
+
+    Unlike ``binary_flag``, text that is no truth word and no whole number stays unknown.
+    """
+    t = normalise_text(c.cast("string"))
+    whole = t.rlike(r"\A[+-]?[0-9]+\z")
+    return (
+        F.when(t.isin(TRUE_WORDS) | (whole & t.rlike("[1-9]")), F.lit(1))
+        .when(t.isin(FALSE_WORDS) | whole, F.lit(0))
+        .cast("int")
+    )
+
+
 def coerce_number(c: Column) -> Column:
     """Text (after trimming) that is a number becomes a double, else null."""
     return number_or_null(F.trim(c.cast("string")))

@@ -7,7 +7,7 @@ of four consecutive records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import traffic_slot
@@ -28,6 +28,9 @@ MLP_SETTINGS = [
 ]
 #: Tenths of the train part at which forecasts start to choose a setting.
 VALIDATION_TENTHS = (8, 9)
+#: How much an earlier week counts beside the next one in day-ahead forecasts, and other weekdays beside the same one.
+WEEK_FADE = 0.85
+OTHER_DAYS = 1e-6
 ALPHAS = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -312,6 +315,47 @@ def traffic_forecast_preparation(spark: SparkSession, data_dir: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+def day_ahead_forecasts(s: DataFrame) -> DataFrame:
+    """Half-hour means of each site's last seven days and the coming day, each forecast from what was before it.
+
+    ``s`` is a clean series.  A forecast is the mean of the same half hour on the same
+    weekday of earlier weeks, each week counting ``WEEK_FADE`` of the one after it.
+    Other weekdays hardly count, but serve where that weekday has no reading; a half
+    hour without any reading gets the site's mean.  One aggregate per site and half
+    hour serves all eight days.  Days with no reading before them are left out.
+    """
+    half_hour = (F.hour("t") * 2 + F.floor(F.minute("t") / 30)).cast("int").alias("half_hour")
+    means = s.groupBy(KEY, F.to_date("t").alias("day"), half_hour).agg(F.avg("Total").alias("mean"))
+    last = s.groupBy(KEY).agg(F.to_date(F.max("t")).alias("last"))
+    past = means.join(last, KEY).withColumn("back", F.datediff("last", "day"))
+
+    def sums(ahead: int) -> list[Column]:
+        """Weighted sum and weights of all readings before the day ``ahead`` days after the last one."""
+        age = F.col("back") + ahead
+        weight = F.when(age > 0, F.pow(F.lit(WEEK_FADE), age / 7) * F.when(age % 7 == 0, 1.0).otherwise(OTHER_DAYS))
+        return [F.sum(weight * F.col("mean")).alias("total"), F.sum(weight).alias("weight"), F.max(F.when(age == 0, F.col("mean"))).alias("actual")]
+
+    days = range(-6, 2)
+    flat = past.groupBy(KEY, "last", "half_hour").agg(*[c.alias(f"{name}_{i}") for i, d in enumerate(days) for name, c in zip(("total", "weight", "actual"), sums(d))])
+    every = last.select(KEY, "last", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("half_hour"))
+    cells = F.array(*[F.struct(F.lit(d).alias("ahead"), *[F.col(f"{n}_{i}").alias(n) for n in ("total", "weight", "actual")]) for i, d in enumerate(days)])
+    rows = every.join(flat, [KEY, "last", "half_hour"], "left").select(KEY, "last", "half_hour", F.inline(cells))
+    site_day = Window.partitionBy(KEY, "ahead")
+    whole = F.sum("total").over(site_day) / F.sum("weight").over(site_day)
+    start = F.date_add("last", F.col("ahead")).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("half_hour") * 30)
+    return rows.select(KEY, start.alias("t"), "actual", F.coalesce(F.col("total") / F.col("weight"), whole).alias("forecast"), "ahead").where("forecast is not null")
+
+
+def traffic_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming day of every site by half hours, and how such forecasts did on its last seven days.
+
+    The coming day's forecasts are written as a table.
+    """
+    out = checkpoint(day_ahead_forecasts(traffic_series(spark, data_dir)))
+    write_table(out.where("ahead = 1").select(KEY, "t", "forecast"), job_folder(spark, "traffic_day_ahead") + "/coming_day")
+    return out.drop("ahead")
+
+
 def preparation_candidates(s: DataFrame) -> DataFrame:
     """Candidate series per site: record or hourly level, trailing mean of 10 or
     15 or none, differencing 0, 1 or 2; records re-numbered after nulls drop."""

@@ -8,7 +8,7 @@ import pytest
 from quarry.plans import available_sql, reference_sql
 from tests.conftest import assert_same_rows, duck_run
 
-PLAN_MODULES = ["profiling", "crashes", "flights", "crash_models", "traffic"]
+PLAN_MODULES = ["profiling", "crashes", "flights", "crash_models", "traffic", "intake"]
 
 
 def job(name):
