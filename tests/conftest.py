@@ -76,7 +76,7 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "isoformat"):
-        return str(v)[:19].replace("T", " ")
+        return str(v)[:19].replace("T", " ").removesuffix(" 00:00:00")  # a date equals its midnight
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
