@@ -57,24 +57,25 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
-def path_lengths(x: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:
-    feat = np.array([n[0] for n in nodes])
-    thr = np.array([n[1] for n in nodes])
-    left = np.array([n[2] for n in nodes])
-    right = np.array([n[3] for n in nodes])
-    size = np.array([n[4] for n in nodes])
-    node = np.zeros(len(x), dtype=int)
-    depth = np.zeros(len(x))
-    active = feat[node] >= 0
-    while active.any():
-        idx = np.nonzero(active)[0]
-        f = feat[node[idx]]
-        go_left = x[idx, f] < thr[node[idx]]
-        node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-        depth[idx] += 1
-        active = feat[node] >= 0
-    leaf_size = size[node]
-    return depth + np.array([average_path(s) for s in leaf_size])
+def packed(nodes: Sequence[tuple]) -> tuple:
+    """Feature, threshold, children and path length by node, and the number of levels.  A leaf leads to itself."""
+    feature, threshold, left, right, size = (np.array(x) for x in zip(*nodes))
+    leaf, own = feature < 0, np.arange(len(nodes))
+    depth = np.zeros(len(nodes))
+    for node in np.flatnonzero(~leaf):  # children have higher numbers
+        depth[[left[node], right[node]]] = depth[node] + 1
+    lengths = depth + np.array([average_path(n) for n in size])
+    return np.where(leaf, 0, feature), threshold, np.where(leaf, own, left), np.where(leaf, own, right), lengths, int(depth.max())
+
+
+def path_lengths(x: np.ndarray, tree: tuple) -> np.ndarray:
+    """Path length of each row of ``x`` in a ``packed`` tree."""
+    feature, threshold, left, right, lengths, levels = tree
+    values, start = x.ravel(), np.arange(len(x)) * x.shape[1]
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(levels):
+        node = np.where(values[start + feature[node]] < threshold[node], left[node], right[node])
+    return lengths[node]
 
 
 def fit_forest(df: DataFrame, features: Sequence[str], trees: int = 100, sample: int = 256, seed: int = 42) -> list[list[tuple]]:
@@ -82,12 +83,14 @@ def fit_forest(df: DataFrame, features: Sequence[str], trees: int = 100, sample:
     p = min(1.0, 2.0 * sample / max(n, 1))
     cols = list(features)
     max_depth = int(math.ceil(math.log2(max(sample, 2))))
-    draws = F.transform(
-        F.sequence(F.lit(0), F.lit(trees - 1)),
-        lambda t: F.struct(t.alias("tree"), (F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, F.col("_id")), 11).cast("double") / F.lit(float(1 << 53))).alias("u")),
-    )
+    draw = lambda t: F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, F.col("_id")), 11).cast("double") / F.lit(float(1 << 53))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(t.alias("tree"), draw(t).alias("u")))
     chosen = F.filter(draws, lambda s: s["u"] < F.lit(p))
-    picked = df.select(*[F.col(c).cast("double").alias(c) for c in cols], F.xxhash64(*[F.col(c) for c in df.columns]).alias("_id"))
+    # exploding one hash keeps it from being computed anew for every tree
+    own = F.explode(F.array(F.xxhash64(*[F.col(c) for c in df.columns]))).alias("_id")
+    picked = df.select(*[F.col(c).cast("double").alias(c) for c in cols], own)
+    # most rows of a large table are in no sample; one compiled comparison sets them aside
+    picked = picked.where(F.least(F.lit(1.0), *[draw(F.lit(t)) for t in range(trees)]) < F.lit(p)) if p < 1 else picked
     picked = picked.select(*cols, "_id", F.explode(chosen).alias("d")).select(*cols, "d.tree", "d.u")
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -110,7 +113,7 @@ def fit_forest(df: DataFrame, features: Sequence[str], trees: int = 100, sample:
 def score(df: DataFrame, features: Sequence[str], forest: list[list[tuple]], sample: int = 256, name: str = "anomaly_score") -> DataFrame:
     """Anomaly score 2^(-E[h(x)] / c(sample)) of every row."""
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(forest)
+    shared = spark.sparkContext.broadcast([packed(tree) for tree in forest])
     cols = list(features)
     c = average_path(sample)
     from pyspark.sql.types import DoubleType, StructField, StructType
