@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import cells, neighbors
 
@@ -70,3 +71,11 @@ def test_cells_without_enough_rows_are_joined():
     merged = tree.merged(rows, 15)
     assert min(np.unique(merged.cell_of(points), return_counts=True)[1]) >= 15
     assert len(cells.build(np.ones((50, 3)), 4).feature) == 1 and len(cells.build(np.empty((0, 2)), 4).feature) == 1
+
+
+def test_a_value_that_queries_lack_cuts_no_cells(spark):
+    """Otherwise each of them would have to visit every cell along it."""
+    refs = spark.range(4000).select(F.col("id").alias("_r_id"), (F.col("id") % 50).cast("double").alias("x"), (F.col("id") * 7.0).alias("y"))
+    queries = refs.select(F.col("_r_id").alias("_q_id"), "x", F.lit(None).cast("double").alias("y"))
+    space = neighbors._Space(refs, queries, ["x", "y"], 6, 100)
+    assert [space.features[i] for i in space.complete] == ["x"] and not space.one
