@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
-from quarry.plans import studies
+from quarry.plans import comparison, studies
 
 
 @pytest.fixture
@@ -15,6 +16,14 @@ def fits(monkeypatch):
     return grown
 
 
+def test_compared_trees_share_one_fit_per_criterion(spark, fits):
+    rows = spark.range(300).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7 < 3).cast("int").alias("target"))
+    settings = [(c, d) for c in ("entropy", "gini") for d in (2, 5, 9)]
+    tried = comparison.decision_tree(rows, rows, ["x"], settings)
+    assert {r["setting"]: r["count"] for r in tried.groupBy("setting").count().collect()} == {str(s): 300 for s in settings}
+    assert fits == ["DecisionTreeClassifier"] * 2
+
+
 def test_cross_validation_fits_once_per_fold_and_criterion(spark, sf0001, fits):
     out = studies.cross_validate(spark, sf0001).collect()
     assert len(out) == 20 and sum(r["is_best"] for r in out) == 1
