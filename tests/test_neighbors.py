@@ -79,3 +79,14 @@ def test_a_value_that_queries_lack_cuts_no_cells(spark):
     queries = refs.select(F.col("_r_id").alias("_q_id"), "x", F.lit(None).cast("double").alias("y"))
     space = neighbors._Space(refs, queries, ["x", "y"], 6, 100)
     assert [space.features[i] for i in space.complete] == ["x"] and not space.one
+
+
+def test_shares_of_right_votes_match_single_votes(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, *np.round(p).tolist(), int(i % 3 == 0), "even" if i % 2 else "odd") for i, p in enumerate(rng.normal(size=(400, 2)) * 2)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, target int, half string")
+    found = neighbors.nearest_neighbors(df, df, "id", "id", ["a", "b"], 5, "manhattan", carry=["target"])
+    votes = neighbors.count_votes(found, "target", [1, 5]).join(df.select(F.col("id").alias("q_id"), "target", "half"), "q_id")
+    want = {(r.half, r.k): r.a for r in votes.groupBy("half", "k").agg(F.avg((F.col("prediction") == F.col("target")).cast("int")).alias("a")).collect()}
+    got = neighbors.vote_accuracies(df, df, "id", ["a", "b"], "target", [1, 5], ["manhattan"], by=["half"]).collect()
+    assert len(want) == 4 and {(r.half, r.k): r.accuracy for r in got} == pytest.approx(want)
