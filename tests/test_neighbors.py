@@ -90,3 +90,22 @@ def test_shares_of_right_votes_match_single_votes(spark):
     want = {(r.half, r.k): r.a for r in votes.groupBy("half", "k").agg(F.avg((F.col("prediction") == F.col("target")).cast("int")).alias("a")).collect()}
     got = neighbors.vote_accuracies(df, df, "id", ["a", "b"], "target", [1, 5], ["manhattan"], by=["half"]).collect()
     assert len(want) == 4 and {(r.half, r.k): r.accuracy for r in got} == pytest.approx(want)
+
+
+@pytest.mark.parametrize("metric", neighbors.METRICS)
+def test_a_search_keeps_the_neighbours_of_a_query_in_one_row(spark, metric):
+    """Also where equally distant references of several cells compete by their ids."""
+    df = spark.createDataFrame([(f"{i * 7919 % 900:04}", float(i % 30), float(i // 30)) for i in range(900)], "id string, a double, b double")
+    placed = neighbors._Cells(df, df, "id", "id", ["a", "b"], 4, metric, False, 60, [])
+    found = {r.q_id: [(round(n.distance, 9), n.r_id) for n in r.near] for r in placed.search(metric).collect()}
+    assert not placed.space.one and len(found) == 900
+    rows = df.orderBy("id").collect()
+    points = np.array([[r.a, r.b] for r in rows])
+    for r, dist in zip(rows, neighbors.distances(points, points, metric)):
+        assert found[r.id] == sorted((round(d, 9), other.id) for d, other in zip(dist, rows))[:4]
+
+
+def test_majority_takes_the_smaller_of_equally_frequent_labels(spark):
+    lists = {(1, 0, 1): 1, (1, 0): 0, (2, 1, 2, 1): 1, (None, None, 1): None, (None, 1, 1): 1, (): None}
+    df = spark.createDataFrame([(list(k), v) for k, v in lists.items()], "labels array<int>, want int")
+    assert [r.got for r in df.select(neighbors._majority(F.col("labels")).alias("got")).collect()] == list(lists.values())

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import perceptron, timeseries
+from quarry.operators import perceptron, select, timeseries
 from quarry.plans import crash_models, studies, traffic
 
 
@@ -42,3 +42,9 @@ def test_folds_are_balanced_and_do_not_depend_on_partitions(spark):
     assert sorted(first.collect()) == sorted(second.collect())
     counts = first.groupBy("target", "fold").count().groupBy("target").agg((F.max("count") - F.min("count")).alias("gap"), F.count("*").alias("folds"))
     assert all(r.gap <= 1 and r.folds == 5 for r in counts.collect())
+
+
+def test_given_correlations_spare_a_pass_over_the_rows():
+    correlations = {(a, b): 1.0 if a == b else 0.92 for a in "xyz" for b in "xyz"}
+    assert [dropped for *_, dropped in select.redundant_by_partners(None, "xyz", 0.9, correlations)] == [True] * 3
+    assert [dropped for *_, dropped in select.redundant_by_partners(None, "xyz", 0.95, correlations)] == [False] * 3
