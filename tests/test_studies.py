@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import perceptron, select, timeseries
-from quarry.plans import crash_models, studies, traffic
+from quarry.plans import crash_models, crashes, studies, traffic
 
 
 def test_perceptron_forecasts_beat_persistence_on_a_daily_wave(spark):
@@ -48,3 +48,12 @@ def test_given_correlations_spare_a_pass_over_the_rows():
     correlations = {(a, b): 1.0 if a == b else 0.92 for a in "xyz" for b in "xyz"}
     assert [dropped for *_, dropped in select.redundant_by_partners(None, "xyz", 0.9, correlations)] == [True] * 3
     assert [dropped for *_, dropped in select.redundant_by_partners(None, "xyz", 0.95, correlations)] == [False] * 3
+
+
+def test_copies_of_crashes_are_dropped_without_shuffling_texts(spark):
+    rows = [("a", "01/02/2020 03:04:05 PM", 2, 15, 5, 1, "OVER $1,500", "DAYLIGHT", "NO INJURY / DRIVE AWAY")] * 2
+    rows.append(("b", "no date", *rows[0][2:]))
+    names = "crash_record_id string, crash_date string, num_units int, crash_hour int, crash_day_of_week int, crash_month int, damage string, lighting_condition string, crash_type string"
+    pair = crashes.pair_with_nulls(spark.createDataFrame(rows, names))
+    assert [(r.crash_record_id, r.damage, r.lighting, r.target) for r in pair.collect()] == [("a", 3.0, 1.0, 0)]
+    assert "SortAggregate" not in pair._jdf.queryExecution().executedPlan().toString()
