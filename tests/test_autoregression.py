@@ -75,3 +75,11 @@ def test_the_best_setting_never_sees_the_test_part(spark):
     for _, cut in cuts.groupby("series"):
         train, test = (cut[cut.split == s].bucket for s in ("train", "test"))
         assert train.max() + 1 == test.min() and test.max() <= last_train[cut.site_id.iloc[0]] and len(test) == 9
+
+
+def test_orders_of_a_series_share_their_first_shocks():
+    x, known = np.random.default_rng(3).normal(size=300).cumsum(), {}
+    for order in [(p, d, q) for d in (0, 1) for p in (1, 2, 5) for q in (1, 3)]:
+        alone, shared = ar.fit_arima(x, order), ar.fit_arima(x, order, known=known)
+        assert np.array_equal(alone["beta"], shared["beta"]) and np.array_equal(alone["shocks"], shared["shocks"])
+    assert sorted(known) == [(d, lags) for d in (0, 1) for lags in (9, 10, 11, 13)]
